@@ -222,3 +222,296 @@ def programme_common_subjects(spark: SparkSession, folder: str) -> DataFrame:
 
 def faculty_departments(spark: SparkSession, folder: str, faculties=("FPV", "FEK", "FHS")) -> DataFrame:
     return A.faculty_departments(Tables(spark, folder).workplaces, faculties)
+
+
+# ------------------------------------------------------------- exports
+
+def export_reports_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the thirteen reports as ``;`` CSV in Windows-1250; (report, rows, written).
+
+    A report holding a character the encoding cannot represent is not
+    written (no partial file is left) and the others still are.
+    """
+    from rosterlens.reports.writers import ReportWriter
+
+    out = _out(spark, output, "reports")
+    inputs = _inputs(spark, folder, persist=True)
+    writer = ReportWriter(spark, out, "csv")
+    rows = []
+    try:
+        for report in A.REPORTS:
+            done = writer.write(report, R.rule_report(inputs, report), A.separator_of(report))
+            rows.append((report, done.rows, done.written))
+    finally:
+        inputs.release()
+    return spark.createDataFrame(rows, "report string, rows bigint, written boolean")
+
+
+def export_reports_xlsx(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """One workbook per report and department; (report, department, rows) per workbook."""
+    from pyspark.sql import functions as F
+
+    from rosterlens.reports.files import Files
+    from rosterlens.reports.writers import flatten_lists, materialise_workbooks
+
+    out = _out(spark, output, "workbooks")
+    files = Files(spark)
+    inputs = _inputs(spark, folder, persist=True)
+    manifests = []
+    try:
+        for report in A.REPORTS:
+            flat = flatten_lists(R.rule_report(inputs, report), A.separator_of(report))
+            staging = files.staging_folder(out, report)
+            materialise_workbooks(flat, staging, report)
+            files.mkdirs(out)
+            files.rename(staging, f"{out}/{report}")
+            manifests.append(
+                spark.read.parquet(f"{out}/{report}/_manifest").select(
+                    F.lit(report).alias("report"), "department", "rows"
+                )
+            )
+    finally:
+        inputs.release()
+    result = manifests[0]
+    for m in manifests[1:]:
+        result = result.unionByName(m)
+    return result
+
+
+def write_report_set(spark: SparkSession, folder: str, file_format: str = "csv", suffix: str = "audit",
+                     output: str | None = None) -> DataFrame:
+    """Write each report to ``<report>_<suffix>.<format>``; (report, path, rows)."""
+    from rosterlens.reports.writers import normalise_format
+
+    fmt = normalise_format(file_format)
+    out = _out(spark, output, "reports")
+    results = A.run_audit(_inputs(spark, folder, persist=True), out, fmt, suffix=suffix)
+    return spark.createDataFrame([(r["report"], r["path"], r["rows"]) for r in results],
+                                 "report string, path string, rows bigint")
+
+
+def flatten_for_export(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.reports.writers import flatten_lists
+
+    return flatten_lists(R.guarantor_not_lecturing(_inputs(spark, folder).active), ",")
+
+
+def report_preview(spark: SparkSession, folder: str, report: str = "chybi_cvicici", n: int = 5) -> DataFrame:
+    """First ``n`` rows of a report ordered by key, then every other column as text (nulls first)."""
+    from pyspark.sql import functions as F
+
+    df = R.rule_report(_inputs(spark, folder), A.validate_rules([report])[0])
+    first = ["department", "code", "year"]
+    order = [F.col(c).asc_nulls_first() for c in first] + [
+        F.col(f"`{c}`").cast("string").asc_nulls_first() for c in df.columns if c not in first
+    ]
+    return df.orderBy(*order).limit(n)
+
+
+# ------------------------------------------------------------ profiling
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import profiling as P
+
+    t = Tables(spark, folder)
+    return P.null_profile(t.catalogue, t.timetable)
+
+
+def event_types_in_use(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import profiling as P
+
+    return P.event_types_in_use(Tables(spark, folder).timetable)
+
+
+def academic_year_of_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import profiling as P
+
+    return P.academic_year_of_fetch(Tables(spark, folder).timetable)
+
+
+def orphan_events(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import profiling as P
+
+    t = Tables(spark, folder)
+    return P.orphan_events(t.catalogue, t.timetable)
+
+
+def cross_department_codes(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import profiling as P
+
+    return P.cross_department_codes(Tables(spark, folder).catalogue)
+
+
+def repeated_catalogue_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import profiling as P
+
+    return P.repeated_catalogue_keys(Tables(spark, folder).catalogue)
+
+
+def codebook_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import profiling as P
+
+    t = Tables(spark, folder)
+    return P.codebook_coverage_gaps(t.catalogue, t.timetable, t.teacher_codebook)
+
+
+def feed_quality_report(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Rows per feed problem; rows with unparsable id text are copied to quarantine tables."""
+    from rosterlens.plans import profiling as P
+
+    t = Tables(spark, folder)
+    side = _out(spark, quarantine, "quarantine")
+    P.timetable_bad_token_rows(t.timetable).write.mode("errorifexists").parquet(f"{side}/timetable")
+    P.catalogue_bad_token_rows(t.catalogue).write.mode("errorifexists").parquet(f"{side}/catalogue")
+    return P.feed_quality_counts(t.catalogue, t.timetable, t.teacher_codebook)
+
+
+# ------------------------------------------------------------ analytics
+
+def teacher_subject_type_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    return N.teacher_subject_type_matrix(Tables(spark, folder).timetable)
+
+
+def guarantor_among_scheduled(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    t = Tables(spark, folder)
+    return N.guarantor_among_scheduled(t.catalogue, t.timetable)
+
+
+def teacher_workload_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    t = Tables(spark, folder)
+    return N.teacher_workload_summary(t.catalogue, t.timetable, t.teacher_codebook)
+
+
+def year_on_year_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    return N.year_on_year_revisions(Tables(spark, folder).catalogue)
+
+
+def approx_distinct_teachers(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    return N.approx_distinct_teachers(Tables(spark, folder).timetable)
+
+
+def teacher_load_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    return N.teacher_load_quantiles(Tables(spark, folder).timetable)
+
+
+def coteaching_groups(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    t = Tables(spark, folder)
+    return N.coteaching_groups(t.catalogue, t.timetable)
+
+
+def suggest_teacher_for_unstaffed(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    t = Tables(spark, folder)
+    return N.suggest_teacher_for_unstaffed(t.catalogue, t.timetable, t.teacher_subjects)
+
+
+# ------------------------------------------------------- normalise and land
+
+def normalise_timetable(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import landing as G
+
+    return G.normalise_timetable(Tables(spark, folder).timetable)
+
+
+def normalise_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import landing as G
+
+    return G.normalise_catalogue(Tables(spark, folder).catalogue)
+
+
+def parse_id_lists(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import landing as G
+
+    return G.parse_id_lists(Tables(spark, folder).timetable)
+
+
+def roster_with_names(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import landing as G
+
+    return G.roster_with_names(Tables(spark, folder).catalogue)
+
+
+def volatile_column_dedupe(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import landing as G
+
+    return G.volatile_column_dedupe(Tables(spark, folder).catalogue)
+
+
+def unique_code_subjects(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import landing as G
+
+    return G.unique_code_subjects(Tables(spark, folder).catalogue)
+
+
+def land_snapshot_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write catalogue and timetable partitioned by year and department; rows per partition."""
+    from rosterlens.plans import landing as G
+
+    t = Tables(spark, folder)
+    out = _out(spark, output, "landed")
+    cat, tt = t.catalogue, t.timetable
+    G.land_partitioned(cat, f"{out}/catalogue")
+    G.land_partitioned(tt, f"{out}/timetable")
+    return G.partition_counts(cat, "catalogue").unionByName(G.partition_counts(tt, "timetable"))
+
+
+def merge_timetable_refetch(spark: SparkSession, folder: str, current: str | None = None,
+                            output: str | None = None) -> DataFrame:
+    """Upsert the fetched timetable rows into the current timetable (``current`` when given)."""
+    from rosterlens.plans import landing as G
+    from rosterlens.schemas import TIMETABLE
+
+    batch = Tables(spark, folder).timetable
+    base = spark.read.schema(TIMETABLE).parquet(current) if current else None
+    out = _out(spark, output, "timetable-current")
+    G.merge_timetable(base, batch).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(TIMETABLE).parquet(out)
+
+
+def merge_catalogue_refetch(spark: SparkSession, folder: str, current: str | None = None,
+                            output: str | None = None) -> DataFrame:
+    """Upsert fetched catalogue rows; rows with a null key part go to ``<output>_rejected``."""
+    from rosterlens.plans import landing as G
+    from rosterlens.schemas import CATALOGUE
+
+    batch = Tables(spark, folder).catalogue
+    base = spark.read.schema(CATALOGUE).parquet(current) if current else None
+    out = _out(spark, output, "catalogue-current")
+    G.rejected_catalogue_rows(batch).write.mode("errorifexists").parquet(f"{out}_rejected")
+    G.merge_catalogue(base, batch).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(CATALOGUE).parquet(out)
+
+
+# ------------------------------------------------------------ directories
+
+def teacher_directory(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import directory as D
+
+    return D.teacher_directory(Tables(spark, folder).teacher_codebook)
+
+
+def programme_search(spark: SparkSession, folder: str, faculties=(), forms=(), types=()) -> DataFrame:
+    from rosterlens.plans import directory as D
+
+    return D.programme_search(Tables(spark, folder).programmes, faculties, forms, types)
+
+
+def workplace_list(spark: SparkSession, folder: str, kind: str = "K") -> DataFrame:
+    from rosterlens.plans import directory as D
+
+    return D.workplace_list(Tables(spark, folder).workplaces, kind)
