@@ -30,4 +30,25 @@ def oracle_queries() -> dict[str, str]:
         "roster_member_with_zero_load": Q.ROSTER_MEMBER_WITH_ZERO_LOAD_SQL,
         "programme_common_subjects": Q.PROGRAMME_COMMON_SUBJECTS_SQL,
         "faculty_departments": Q.FACULTY_DEPARTMENTS_SQL,
+        "null_profile": Q.NULL_PROFILE_SQL,
+        "event_types_in_use": Q.EVENT_TYPES_IN_USE_SQL,
+        "academic_year_of_fetch": Q.ACADEMIC_YEAR_OF_FETCH_SQL,
+        "orphan_events": Q.ORPHAN_EVENTS_SQL,
+        "cross_department_codes": Q.CROSS_DEPARTMENT_CODES_SQL,
+        "repeated_catalogue_keys": Q.REPEATED_CATALOGUE_KEYS_SQL,
+        "codebook_coverage_gaps": Q.CODEBOOK_COVERAGE_GAPS_SQL,
+        "feed_quality_report": Q.FEED_QUALITY_REPORT_SQL,
+        "normalise_timetable": Q.NORMALISE_TIMETABLE_SQL,
+        "parse_id_lists": Q.PARSE_ID_LISTS_SQL,
+        "volatile_column_dedupe": Q.VOLATILE_COLUMN_DEDUPE_SQL,
+        "unique_code_subjects": Q.UNIQUE_CODE_SUBJECTS_SQL,
+        "merge_timetable_refetch": Q.MERGE_TIMETABLE_REFETCH_SQL,
+        "merge_catalogue_refetch": Q.MERGE_CATALOGUE_REFETCH_SQL,
+        "roster_with_names": Q.ROSTER_WITH_NAMES_SQL,
+        "teacher_directory": Q.TEACHER_DIRECTORY_SQL,
+        "programme_search": Q.PROGRAMME_SEARCH_SQL,
+        "workplace_list": Q.WORKPLACE_LIST_SQL,
+        "teacher_subject_type_matrix": Q.TEACHER_SUBJECT_TYPE_MATRIX_SQL,
+        "guarantor_among_scheduled": Q.GUARANTOR_AMONG_SCHEDULED_SQL,
+        "teacher_workload_summary": Q.TEACHER_WORKLOAD_SUMMARY_SQL,
     }

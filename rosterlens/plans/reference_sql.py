@@ -275,3 +275,228 @@ WHERE pr.present = nb.n"""
 
 FACULTY_DEPARTMENTS_SQL = """SELECT DISTINCT workplace_code FROM workplaces
 WHERE workplace_type = 'K' AND parent_code IN ('FPV', 'FEK', 'FHS')"""
+
+
+# ------------------------------------------------------------ profiling
+
+def _columns(fields) -> list[str]:
+    return [n for n, _ in fields]
+
+
+def _null_profile_sql() -> str:
+    from rosterlens.schemas import CATALOGUE_FIELDS, TIMETABLE_FIELDS
+
+    parts = []
+    for table, fields in (("catalogue", CATALOGUE_FIELDS), ("timetable", TIMETABLE_FIELDS)):
+        for c in _columns(fields):
+            parts.append(f"SELECT '{table}' AS table_name, '{c}' AS column_name, "
+                         f"count(*) - count({c}) AS null_count FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
+
+EVENT_TYPES_IN_USE_SQL = "SELECT event_type, count(*) AS rows FROM timetable GROUP BY event_type"
+
+ACADEMIC_YEAR_OF_FETCH_SQL = """SELECT CAST(year(fetched_at AT TIME ZONE 'UTC') - CASE WHEN month(fetched_at AT TIME ZONE 'UTC') < 8
+       THEN 1 ELSE 0 END AS INTEGER) AS academic_year, count(*) AS rows
+FROM timetable GROUP BY 1"""
+
+ORPHAN_EVENTS_SQL = """WITH keys AS (SELECT department, code, year, count(*) AS rows FROM timetable GROUP BY 1, 2, 3),
+missing AS (
+  SELECT * FROM keys k WHERE NOT EXISTS (SELECT 1 FROM catalogue c
+    WHERE c.department = k.department AND c.code = k.code AND c.year = k.year)
+),
+elsewhere AS (
+  SELECT code, year, list_sort(list(DISTINCT department)) AS deps FROM catalogue
+  WHERE department IS NOT NULL GROUP BY code, year
+)
+SELECT m.department, m.code, m.year,
+       CASE WHEN e.deps IS NULL THEN 'unknown_code' ELSE 'other_department' END AS kind,
+       coalesce(e.deps, []::VARCHAR[]) AS other_departments, m.rows
+FROM missing m LEFT JOIN elsewhere e ON e.code = m.code AND e.year = m.year"""
+
+CROSS_DEPARTMENT_CODES_SQL = """SELECT code, year, list_sort(list(DISTINCT department)) AS departments,
+       CAST(count(DISTINCT department) AS INTEGER) AS department_count
+FROM catalogue WHERE department IS NOT NULL GROUP BY code, year HAVING count(DISTINCT department) >= 2"""
+
+
+def _repeated_keys_sql() -> str:
+    from rosterlens.schemas import CATALOGUE_FIELDS
+
+    rest = [c for c in _columns(CATALOGUE_FIELDS) if c not in ("department", "code", "year")]
+    flags = ", ".join(
+        f"CASE WHEN count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) > 1 THEN '{c}' END"
+        for c in rest
+    )
+    return f"""SELECT department, code, year, count(*) AS versions,
+       list_filter([{flags}], lambda x: x IS NOT NULL) AS differing_columns
+FROM (SELECT DISTINCT * FROM catalogue) GROUP BY department, code, year HAVING count(*) >= 2"""
+
+
+REPEATED_CATALOGUE_KEYS_SQL = _repeated_keys_sql()
+
+CODEBOOK_COVERAGE_GAPS_SQL = f"""WITH
+cat AS (SELECT row_number() OVER () AS r, {id_list('guarantor_ids')} AS a, {id_list('lecture_ids')} AS b,
+               {id_list('exercise_ids')} AS c, {id_list('seminar_ids')} AS d FROM catalogue),
+cat_ids AS (
+  SELECT r, UNNEST(a) AS t FROM cat UNION SELECT r, UNNEST(b) FROM cat
+  UNION SELECT r, UNNEST(c) FROM cat UNION SELECT r, UNNEST(d) FROM cat
+),
+tt AS (SELECT row_number() OVER () AS r, {id_list('teacher_ids')} AS a, main_teacher_id FROM timetable),
+tt_ids AS (SELECT r, UNNEST(a) AS t FROM tt UNION SELECT r, main_teacher_id FROM tt),
+cat_counts AS (SELECT t AS teacher_id, count(*) AS n FROM cat_ids WHERE t IS NOT NULL GROUP BY t),
+tt_counts AS (SELECT t AS teacher_id, count(*) AS n FROM tt_ids WHERE t IS NOT NULL GROUP BY t),
+used AS (SELECT teacher_id FROM cat_counts UNION SELECT teacher_id FROM tt_counts)
+SELECT u.teacher_id, coalesce(c.n, 0) AS catalogue_rows, coalesce(t.n, 0) AS timetable_rows
+FROM used u LEFT JOIN cat_counts c USING (teacher_id) LEFT JOIN tt_counts t USING (teacher_id)
+WHERE u.teacher_id NOT IN (SELECT teacher_id FROM teacher_codebook WHERE teacher_id IS NOT NULL)"""
+
+FEED_QUALITY_REPORT_SQL = f"""WITH
+tt AS (SELECT *, {id_list('teacher_ids')} AS ids FROM timetable),
+tt_flags AS (
+  SELECT coalesce(list_bool_or(list_transform(ids, lambda v: v IS NULL)), FALSE) AS bad,
+         ids IS NULL AS no_teacher,
+         EXISTS (SELECT 1 FROM (SELECT UNNEST(ids) AS v) x WHERE x.v IS NOT NULL
+                 AND x.v NOT IN (SELECT teacher_id FROM teacher_codebook WHERE teacher_id IS NOT NULL)) AS unknown,
+         NOT EXISTS (SELECT 1 FROM catalogue c WHERE c.department = tt.department AND c.code = tt.code
+                     AND c.year = tt.year) AS no_subject,
+         (date_from IS NULL OR date_from = '') AS undated
+  FROM tt
+),
+cat AS (
+  SELECT {id_list('guarantor_ids')} AS g, {id_list('lecture_ids')} AS l, {id_list('exercise_ids')} AS e,
+         {id_list('seminar_ids')} AS s, lecture_load, exercise_load, seminar_load,
+         {int_text('lecture_load')} AS ll, {int_text('exercise_load')} AS el, {int_text('seminar_load')} AS sl
+  FROM catalogue
+),
+cat_flags AS (
+  SELECT coalesce(list_bool_or(list_transform(g, lambda v: v IS NULL)), FALSE)
+      OR coalesce(list_bool_or(list_transform(l, lambda v: v IS NULL)), FALSE)
+      OR coalesce(list_bool_or(list_transform(e, lambda v: v IS NULL)), FALSE)
+      OR coalesce(list_bool_or(list_transform(s, lambda v: v IS NULL)), FALSE) AS bad,
+         (lecture_load IS NOT NULL AND ll IS NULL) OR (exercise_load IS NOT NULL AND el IS NULL)
+      OR (seminar_load IS NOT NULL AND sl IS NULL) AS bad_load,
+         (coalesce(ll <> 0, FALSE) AND l IS NULL) OR (coalesce(el <> 0, FALSE) AND e IS NULL)
+      OR (coalesce(sl <> 0, FALSE) AND s IS NULL) AS without_roster
+  FROM cat
+)
+SELECT 'timetable' AS table_name, 'bad_id_token' AS problem, count(*) FILTER (WHERE bad) AS rows FROM tt_flags
+UNION ALL SELECT 'timetable', 'no_teacher', count(*) FILTER (WHERE no_teacher) FROM tt_flags
+UNION ALL SELECT 'timetable', 'unknown_teacher', count(*) FILTER (WHERE unknown) FROM tt_flags
+UNION ALL SELECT 'timetable', 'no_subject', count(*) FILTER (WHERE no_subject) FROM tt_flags
+UNION ALL SELECT 'timetable', 'undated', count(*) FILTER (WHERE undated) FROM tt_flags
+UNION ALL SELECT 'catalogue', 'bad_id_token', count(*) FILTER (WHERE bad) FROM cat_flags
+UNION ALL SELECT 'catalogue', 'bad_load', count(*) FILTER (WHERE bad_load) FROM cat_flags
+UNION ALL SELECT 'catalogue', 'load_without_roster', count(*) FILTER (WHERE without_roster) FROM cat_flags"""
+
+
+# ------------------------------------------------------- normalise and land
+
+def _normalise_timetable_sql() -> str:
+    from rosterlens.schemas import TIMETABLE_FIELDS
+
+    cols = [c for c in _columns(TIMETABLE_FIELDS) if c != "semester"]
+    select = ", ".join(f"{id_list('teacher_ids')} AS teacher_ids" if c == "teacher_ids" else c for c in cols)
+    return f"SELECT {select}, department || '/' || code AS subject_key FROM timetable"
+
+
+NORMALISE_TIMETABLE_SQL = _normalise_timetable_sql()
+
+PARSE_ID_LISTS_SQL = f"""SELECT raw_text, {id_list('raw_text')} AS ids
+FROM (SELECT DISTINCT teacher_ids AS raw_text FROM timetable WHERE teacher_ids IS NOT NULL)"""
+
+VOLATILE_COLUMN_DEDUPE_SQL = """SELECT * EXCLUDE (student_count, enrolled_a, enrolled_b, enrolled_c)
+FROM (SELECT DISTINCT * EXCLUDE (semester, fetched_at) FROM catalogue)"""
+
+UNIQUE_CODE_SUBJECTS_SQL = """SELECT c.* FROM catalogue c
+JOIN (SELECT code, year FROM catalogue GROUP BY code, year HAVING count(*) = 1) u
+  ON u.code = c.code AND u.year = c.year"""
+
+MERGE_TIMETABLE_REFETCH_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY fetched_at DESC NULLS LAST,
+         (source_feed = 'department') DESC NULLS LAST) AS rn FROM timetable
+) WHERE rn = 1"""
+
+MERGE_CATALOGUE_REFETCH_SQL = """SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY department, code, year, semester ORDER BY fetched_at DESC NULLS LAST,
+    title NULLS FIRST, long_title NULLS FIRST, guarantor_names NULLS FIRST, guarantor_shares NULLS FIRST,
+    guarantor_ids NULLS FIRST, lecture_names NULLS FIRST, lecture_ids NULLS FIRST, lecture_load NULLS FIRST,
+    lecture_unit NULLS FIRST, exercise_names NULLS FIRST, exercise_ids NULLS FIRST, exercise_load NULLS FIRST,
+    exercise_unit NULLS FIRST, seminar_names NULLS FIRST, seminar_ids NULLS FIRST, seminar_load NULLS FIRST,
+    seminar_unit NULLS FIRST, combined_form_hours NULLS FIRST, student_count NULLS FIRST,
+    enrolled_a NULLS FIRST, enrolled_b NULLS FIRST, enrolled_c NULLS FIRST) AS rn
+  FROM catalogue
+  WHERE department IS NOT NULL AND code IS NOT NULL AND year IS NOT NULL AND semester IS NOT NULL
+) WHERE rn = 1"""
+
+ROSTER_WITH_NAMES_SQL = f"""WITH {SYLLABUS_CTE.strip()},
+roles AS (
+  SELECT department, code, year, title, 'lecture' AS role, lecture_ids AS ids, lecture_names AS names FROM syllabus
+  UNION ALL SELECT department, code, year, title, 'exercise', exercise_ids, exercise_names FROM syllabus
+  UNION ALL SELECT department, code, year, title, 'seminar', seminar_ids, seminar_names FROM syllabus
+),
+named AS (
+  SELECT *, coalesce(ids, []::BIGINT[]) AS id_list,
+         list_transform(coalesce(regexp_extract_all(names, '''([^'']*)''', 1), []::VARCHAR[]),
+                        lambda n: regexp_replace(n, '^([^,]*),', '\\1')) AS name_list
+  FROM roles
+)
+SELECT department, code, year, title, role, CAST(p AS INTEGER) AS position, id_list[p] AS teacher_id,
+       name_list[p] AS name
+FROM (SELECT *, UNNEST(generate_series(1, greatest(len(id_list), len(name_list)))) AS p FROM named
+      WHERE greatest(len(id_list), len(name_list)) > 0)"""
+
+TEACHER_DIRECTORY_SQL = "SELECT teacher_id, name, name || ' (' || CAST(teacher_id AS VARCHAR) || ')' AS label FROM teacher_codebook"
+
+PROGRAMME_SEARCH_SQL = """SELECT programme_id,
+  CASE WHEN name_en IS NOT NULL AND length(name_en) > 0 THEN name_en ELSE name END || ' - ' ||
+  substring(programme_type, 1, 1) || ',' || substring(study_form, 1, 1) || ',' || faculty || ',' || programme_code AS label
+FROM programmes"""
+
+WORKPLACE_LIST_SQL = "SELECT DISTINCT workplace_code FROM workplaces WHERE workplace_type = 'K'"
+
+
+# ------------------------------------------------------------ analytics
+
+TEACHER_SUBJECT_TYPE_MATRIX_SQL = f"""WITH x AS (
+  SELECT event_id, department, code, year, event_type, UNNEST({id_list('teacher_ids')}) AS teacher_id FROM timetable
+)
+SELECT teacher_id, department, code, year, event_type, count(DISTINCT event_id) AS events, count(*) AS rows
+FROM x WHERE teacher_id IS NOT NULL GROUP BY teacher_id, department, code, year, event_type"""
+
+GUARANTOR_AMONG_SCHEDULED_SQL = f"""WITH {SYLLABUS_CTE.strip()},
+g AS (SELECT department, code, year, list_filter(guarantor_ids, lambda v: v IS NOT NULL) AS guarantor_ids
+      FROM syllabus WHERE len(list_filter(guarantor_ids, lambda v: v IS NOT NULL)) > 0),
+x AS (SELECT department, code, year, UNNEST(coalesce({id_list('teacher_ids')}, [NULL::BIGINT])) AS t FROM timetable),
+s AS (SELECT department, code, year,
+             coalesce(list_sort(list(DISTINCT t) FILTER (WHERE t IS NOT NULL)), []::BIGINT[]) AS scheduled_ids
+      FROM x GROUP BY 1, 2, 3)
+SELECT g.department, g.code, g.year, g.guarantor_ids, s.scheduled_ids
+FROM g JOIN s ON s.department = g.department AND s.code = g.code AND s.year = g.year
+WHERE NOT EXISTS (SELECT 1 FROM (SELECT UNNEST(g.guarantor_ids) AS v) u
+                  WHERE EXISTS (SELECT 1 FROM x WHERE x.department = g.department AND x.code = g.code
+                                AND x.year = g.year AND x.t = u.v))"""
+
+TEACHER_WORKLOAD_SUMMARY_SQL = f"""WITH {SYLLABUS_CTE.strip()},
+declared AS (
+  SELECT teacher_id, year, count(DISTINCT (department, code)) AS declared_subjects FROM (
+    SELECT department, code, year, UNNEST(lecture_ids) AS teacher_id FROM syllabus
+    UNION ALL SELECT department, code, year, UNNEST(exercise_ids) FROM syllabus
+    UNION ALL SELECT department, code, year, UNNEST(seminar_ids) FROM syllabus
+  ) WHERE teacher_id IS NOT NULL GROUP BY teacher_id, year
+),
+ev AS (
+  SELECT teacher_id, year,
+         count(DISTINCT event_id) FILTER (WHERE event_type = 'Př') AS lectures,
+         count(DISTINCT event_id) FILTER (WHERE event_type = 'Cv') AS exercises,
+         count(DISTINCT event_id) FILTER (WHERE event_type = 'Se') AS seminars
+  FROM (SELECT event_id, year, event_type, UNNEST({id_list('teacher_ids')}) AS teacher_id FROM timetable
+        WHERE event_type IN ('Př', 'Cv', 'Se'))
+  WHERE teacher_id IS NOT NULL GROUP BY teacher_id, year
+)
+SELECT coalesce(d.teacher_id, e.teacher_id) AS teacher_id, coalesce(d.year, e.year) AS year, cb.name AS teacher_name,
+       coalesce(d.declared_subjects, 0) AS declared_subjects, coalesce(e.lectures, 0) AS lectures,
+       coalesce(e.exercises, 0) AS exercises, coalesce(e.seminars, 0) AS seminars
+FROM declared d FULL JOIN ev e ON e.teacher_id = d.teacher_id AND e.year = d.year
+LEFT JOIN teacher_codebook cb ON cb.teacher_id = coalesce(d.teacher_id, e.teacher_id)"""
