@@ -556,3 +556,78 @@ def streaming_department_event_counts(spark: SparkSession, folder: str, output:
     changes = S.department_count_changes(S.read_timetable_stream(spark, folder, file_glob))
     S.start_department_counts(changes, table, checkpoint).awaitTermination()
     return S.department_event_counts(spark, table)
+
+
+# ------------------------------------------------------------ ingestion
+
+def ingest_timetable_csv(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
+    """Land timetable feed exports (``;`` CSV with header) as a typed table; text kept exactly."""
+    from rosterlens.schemas import TIMETABLE
+    from rosterlens.sources.csvfeeds import land, read_feed_csv
+
+    return land(read_feed_csv(spark, csv_folder, TIMETABLE), _out(spark, output, "landed-timetable"))
+
+
+def ingest_catalogue_csv(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
+    """Land subject feed exports (``;`` CSV with header); '' and null stay distinct."""
+    from rosterlens.schemas import CATALOGUE
+    from rosterlens.sources.csvfeeds import land, read_feed_csv
+
+    return land(read_feed_csv(spark, csv_folder, CATALOGUE), _out(spark, output, "landed-catalogue"))
+
+
+def ingest_teacher_codebook(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
+    """Land the codebook export (``,`` CSV) and expose id, name and label."""
+    from rosterlens.sources.csvfeeds import CODEBOOK_CSV_SCHEMA, land, read_feed_csv, teacher_labels
+
+    landed = land(read_feed_csv(spark, csv_folder, CODEBOOK_CSV_SCHEMA, sep=","),
+                  _out(spark, output, "landed-codebook"))
+    return teacher_labels(landed)
+
+
+def ingest_workbook_exports(spark: SparkSession, workbook_folder: str) -> DataFrame:
+    """Text rows of the first sheet of every workbook in the folder, catalogue columns."""
+    from rosterlens.schemas import CATALOGUE_FIELDS
+    from rosterlens.sources.workbooks import read_workbooks
+
+    return read_workbooks(spark, workbook_folder, [n for n, _ in CATALOGUE_FIELDS])
+
+
+def fetch_keyed_feeds(spark: SparkSession, folder: str, transport, partitions: int = 8) -> DataFrame:
+    """Fetch every keyed feed through ``transport``: one request per department, teacher, branch or programme.
+
+    Keys come from the landed dimensions (workplaces, codebook, branches,
+    programmes).  Returns (feed, request_key, rows) for every request made.
+    """
+    from pyspark.sql import functions as F
+
+    from rosterlens.schemas import BRANCH_SUBJECTS, BRANCHES, CATALOGUE, TEACHER_SUBJECTS, TIMETABLE
+    from rosterlens.sources.webservice import fetch_feed
+
+    t = Tables(spark, folder)
+    departments = t.workplaces.filter(F.col("workplace_type") == "K").select(F.col("workplace_code").alias("k"))
+    teachers = t.teacher_codebook.select(F.col("teacher_id").alias("k"))
+    branches = t.branches.select(F.col("branch_id").alias("k"))
+    programmes = t.programmes.select(F.col("programme_id").alias("k"))
+    feeds = [
+        ("getRozvrhByKatedra", departments, "katedra", TIMETABLE),
+        ("getPredmetyByKatedraFullInfo", departments, "katedra", CATALOGUE),
+        ("getPredmetyByUcitel", teachers, "ucitIdno", TEACHER_SUBJECTS),
+        ("getPredmetyByOborFullInfo", branches, "oborIdno", BRANCH_SUBJECTS),
+        ("getOboryStudijnihoProgramu", programmes, "stprIdno", BRANCHES),
+    ]
+    out = None
+    for endpoint, keys, param, schema in feeds:
+        fetched = fetch_feed(keys, "k", endpoint, param, schema, transport, partitions=partitions)
+        counted = keys.select(F.col("k").cast("string").alias("request_key")).distinct().join(
+            fetched.groupBy("request_key").agg(F.count(F.lit(1)).alias("rows")), "request_key", "left"
+        ).select(F.lit(endpoint).alias("feed"), "request_key", F.coalesce("rows", F.lit(0)).alias("rows"))
+        out = counted if out is None else out.unionByName(counted)
+    return out
+
+
+def conform_feed_batches(spark: SparkSession, base: DataFrame, *batches: DataFrame) -> DataFrame:
+    """Append fetched feed batches to ``base``, conformed to its types."""
+    from rosterlens.plans import landing as G
+
+    return G.conform_append(base, *batches)

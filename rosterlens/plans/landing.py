@@ -140,3 +140,40 @@ def land_partitioned(df: DataFrame, path: str) -> None:
          .partitionBy("year", "department").parquet(path))
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def conform_batch(base_schema, batch: DataFrame) -> DataFrame:
+    """Shape a fetched batch like the base table before appending it.
+
+    Columns are matched by name.  Where the batch carries text for a numeric
+    base column, empty text becomes null and the value is cast leniently
+    (an unparsable value becomes null); other mismatched columns are cast to
+    the base type.  Columns the batch lacks are null.
+    """
+    from pyspark.sql import types as T
+
+    have = dict(batch.dtypes)
+    cols = []
+    for f in base_schema.fields:
+        if f.name not in have:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+            continue
+        c = F.col(f"`{f.name}`")
+        source = batch.schema[f.name].dataType
+        if source == f.dataType:
+            cols.append(c.alias(f.name))
+        elif isinstance(source, T.StringType) and isinstance(f.dataType, T.NumericType):
+            cols.append(F.nullif(c, F.lit("")).try_cast(f.dataType).alias(f.name))
+        elif isinstance(source, T.StringType):
+            cols.append(F.nullif(c, F.lit("")).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(c.cast(f.dataType).alias(f.name))
+    return batch.select(*cols)
+
+
+def conform_append(base: DataFrame, *batches: DataFrame) -> DataFrame:
+    """Append fetched batches to the base table after conforming each to its types."""
+    out = base
+    for b in batches:
+        out = out.unionByName(conform_batch(base.schema, b))
+    return out
