@@ -51,4 +51,8 @@ def oracle_queries() -> dict[str, str]:
         "teacher_subject_type_matrix": Q.TEACHER_SUBJECT_TYPE_MATRIX_SQL,
         "guarantor_among_scheduled": Q.GUARANTOR_AMONG_SCHEDULED_SQL,
         "teacher_workload_summary": Q.TEACHER_WORKLOAD_SUMMARY_SQL,
+        "findings_table": Q.FINDINGS_TABLE_SQL,
+        "finding_counts": Q.FINDING_COUNTS_SQL,
+        "clean_subjects": Q.CLEAN_SUBJECTS_SQL,
+        "teacher_findings_digest": Q.TEACHER_FINDINGS_DIGEST_SQL,
     }

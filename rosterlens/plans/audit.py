@@ -75,17 +75,20 @@ def run_audit(
     rules: Iterable[str] | None = None,
     suffix: str | None = None,
     resume: bool = False,
+    encoding: str = "UTF-8",
 ) -> list[dict]:
     """Write the selected reports below ``folder``; returns one dict per report.
 
     The format and the rule names are validated before anything is
     written.  With ``resume`` a report already complete in the folder is kept
-    and only missing or incomplete reports are written again.
+    and only missing or incomplete reports are written again.  CSV reports
+    are UTF-8 unless another ``encoding`` is asked for (the Windows-1250
+    export is :func:`rosterlens.jobs.export_reports_csv`).
     """
     selected = validate_rules(rules)
     fmt = normalise_format(file_format)
     spark = inputs.catalogue.sparkSession
-    writer = ReportWriter(spark, folder, fmt, suffix)
+    writer = ReportWriter(spark, folder, fmt, suffix, encoding=encoding)
     results = []
     try:
         for report in selected:
@@ -122,6 +125,28 @@ def audit_counts(spark: SparkSession, catalogue: DataFrame, timetable: DataFrame
 
 # ------------------------------------------------------------------ findings
 
+def report_rows(inputs: AuditInputs) -> DataFrame:
+    """One row per row of each of the thirteen reports (default options).
+
+    Columns: report, department, code, year, role, teacher_ids (list) or
+    teacher_id.  Built from three passes, not thirteen: the active-row
+    rules together over one semi join, the roster rules over one stacked
+    syllabus join, and the off-syllabus rules over one assignment pass.
+    """
+    from rosterlens.plans.rules import fired_active_rules, unlisted_all_roles, unscheduled_all_roles
+
+    active = fired_active_rules(inputs.active).select(
+        "report", *SUBJECT_KEY, "role", F.col("teacher_ids")
+    )
+    listed = unscheduled_all_roles(inputs.syllabus, inputs.scheduled).select(
+        "report", *SUBJECT_KEY, "role", F.array("teacher_id").alias("teacher_ids")
+    )
+    unlisted = unlisted_all_roles(inputs.unlisted, inputs.syllabus).select(
+        "report", *SUBJECT_KEY, "role", F.array("teacher_id").alias("teacher_ids")
+    )
+    return active.unionByName(listed).unionByName(unlisted)
+
+
 def findings_table(inputs: AuditInputs, rules: Iterable[str] | None = None) -> DataFrame:
     """Every finding of the selected reports as (rule, department, code, year, role, teacher_id).
 
@@ -130,29 +155,10 @@ def findings_table(inputs: AuditInputs, rules: Iterable[str] | None = None) -> D
     Distinct over all six columns.
     """
     selected = validate_rules(rules)
-    parts = []
-    null_role = F.lit(None).cast("string")
-    null_teacher = F.lit(None).cast("bigint")
-    for report in selected:
-        df = rule_report(inputs, report)
-        if report in (NO_GUARANTOR, SEVERAL_GUARANTORS):
-            part = df.select(F.lit(report).alias("rule"), *SUBJECT_KEY, null_role.alias("role"),
-                             null_teacher.alias("teacher_id"))
-        elif report in (GUARANTOR_NOT_TEACHING, GUARANTOR_NOT_LECTURING):
-            role = F.lit("lecture") if report == GUARANTOR_NOT_LECTURING else null_role
-            part = df.select(F.lit(report).alias("rule"), *SUBJECT_KEY, role.alias("role"),
-                             F.explode("offending_guarantor_ids").alias("teacher_id"))
-        else:
-            role = next(r for r in ROLES if report in (r.missing_report, r.unscheduled_report,
-                                                       r.unlisted_report))
-            teacher = null_teacher if report == role.missing_report else F.col("teacher_id")
-            part = df.select(F.lit(report).alias("rule"), *SUBJECT_KEY, F.lit(role.name).alias("role"),
-                             teacher.alias("teacher_id"))
-        parts.append(part)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    rows = report_rows(inputs).filter(F.col("report").isin(selected))
+    return rows.select(
+        F.col("report").alias("rule"), *SUBJECT_KEY, "role", F.explode_outer("teacher_ids").alias("teacher_id")
+    ).distinct()
 
 
 def clean_subjects(inputs: AuditInputs, rules: Iterable[str] | None = DEFAULT_CLEAN_RULES) -> DataFrame:
@@ -168,30 +174,27 @@ def clean_subjects(inputs: AuditInputs, rules: Iterable[str] | None = DEFAULT_CL
 def finding_counts(inputs: AuditInputs) -> DataFrame:
     """Rows per report (zero when empty) plus active subjects and distinct catalogue rows.
 
-    One query: each part is a global count, so the result always has its
-    fifteen rows, and Spark reuses the shared exchanges between parts.
+    Report sizes come from one grouped count over :func:`report_rows`; the
+    thirteen names are a fixed list joined on, so empty reports count zero.
     """
-    parts = [
-        rule_report(inputs, r).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(r).alias("report"), "rows")
-        for r in REPORTS
-    ]
-    active = active_rows(inputs.catalogue, inputs.timetable)
-    parts.append(active.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("active_subjects").alias("report"), "rows"))
-    parts.append(inputs.catalogue.distinct().agg(F.count(F.lit(1)).alias("rows"))
-                 .select(F.lit("catalogue_rows").alias("report"), "rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    spark = inputs.catalogue.sparkSession
+    names = spark.createDataFrame([(r,) for r in REPORTS], "report string")
+    per_report = report_rows(inputs).groupBy("report").agg(F.count(F.lit(1)).alias("rows"))
+    counted = F.broadcast(names).join(per_report, "report", "left").select(
+        "report", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
+    )
+    active = active_rows(inputs.catalogue, inputs.timetable).agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("active_subjects").alias("report"), "rows"
+    )
+    catalogue_rows = inputs.catalogue.distinct().agg(F.count(F.lit(1)).alias("rows")).select(
+        F.lit("catalogue_rows").alias("report"), "rows"
+    )
+    return counted.unionByName(active).unionByName(catalogue_rows)
 
 
 def department_scorecard(inputs: AuditInputs) -> DataFrame:
     """Per catalogue department, year and report: finding rows, subjects, clean subjects, clean share."""
-    per_report = None
-    for r in REPORTS:
-        part = rule_report(inputs, r).groupBy("department", "year").agg(F.count(F.lit(1)).alias("rows")) \
-            .withColumn("report", F.lit(r))
-        per_report = part if per_report is None else per_report.unionByName(part)
+    per_report = report_rows(inputs).groupBy("department", "year", "report").agg(F.count(F.lit(1)).alias("rows"))
     subjects = (
         inputs.catalogue.select(*SUBJECT_KEY).distinct()
         .groupBy("department", "year").agg(F.count(F.lit(1)).alias("subjects"))

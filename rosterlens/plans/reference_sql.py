@@ -500,3 +500,69 @@ SELECT coalesce(d.teacher_id, e.teacher_id) AS teacher_id, coalesce(d.year, e.ye
        coalesce(e.exercises, 0) AS exercises, coalesce(e.seminars, 0) AS seminars
 FROM declared d FULL JOIN ev e ON e.teacher_id = d.teacher_id AND e.year = d.year
 LEFT JOIN teacher_codebook cb ON cb.teacher_id = coalesce(d.teacher_id, e.teacher_id)"""
+
+
+# ------------------------------------------------- findings over all reports
+
+def _report_sqls() -> list[tuple[str, str, str | None]]:
+    """(report name, report SQL, role) for the thirteen reports at default options."""
+    return [
+        ("bez_garanta", SUBJECTS_WITHOUT_GUARANTOR_SQL, None),
+        ("vice_garantu", SUBJECTS_WITH_SEVERAL_GUARANTORS_SQL, None),
+        ("chybi_prednasejici", MISSING_LECTURER_SQL, "lecture"),
+        ("chybi_cvicici", MISSING_EXERCISE_TEACHER_SQL, "exercise"),
+        ("chybi_seminarici", MISSING_SEMINAR_LEADER_SQL, "seminar"),
+        ("predmety_kde_garant_neuci", GUARANTOR_NOT_TEACHING_SQL, None),
+        ("garant_neprednasi", GUARANTOR_NOT_LECTURING_SQL, "lecture"),
+        ("prednasejici_bez_prednasek", LECTURERS_WITHOUT_LECTURES_SQL, "lecture"),
+        ("cvicici_bez_cviceni", EXERCISE_TEACHERS_WITHOUT_EXERCISES_SQL, "exercise"),
+        ("seminarici_bez_seminare", SEMINAR_LEADERS_WITHOUT_SEMINARS_SQL, "seminar"),
+        ("prednasky_bez_prednasejicich", LECTURES_BY_UNLISTED_TEACHERS_SQL, "lecture"),
+        ("cviceni_bez_cvicich", EXERCISES_BY_UNLISTED_TEACHERS_SQL, "exercise"),
+        ("seminare_bez_seminaricich", SEMINARS_BY_UNLISTED_TEACHERS_SQL, "seminar"),
+    ]
+
+
+# Reports naming one teacher per row (roster versus timetable).
+_TEACHER_REPORTS = {
+    "prednasejici_bez_prednasek", "cvicici_bez_cviceni", "seminarici_bez_seminare",
+    "prednasky_bez_prednasejicich", "cviceni_bez_cvicich", "seminare_bez_seminaricich",
+}
+
+
+def _findings_sql(reports: set[str] | None = None) -> str:
+    parts = []
+    for name, sql, role in _report_sqls():
+        if reports is not None and name not in reports:
+            continue
+        role_sql = f"'{role}'" if role else "NULL::VARCHAR"
+        if name in ("predmety_kde_garant_neuci", "garant_neprednasi"):
+            teacher = "UNNEST(offending_guarantor_ids)"
+        elif name in _TEACHER_REPORTS:
+            teacher = "teacher_id"
+        else:
+            teacher = "NULL::BIGINT"
+        parts.append(f"SELECT '{name}' AS rule, department, code, year, {role_sql} AS role, "
+                     f"{teacher} AS teacher_id FROM ({sql}) AS r_{name}")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL\n".join(parts) + "\n)"
+
+
+FINDINGS_TABLE_SQL = _findings_sql()
+
+FINDING_COUNTS_SQL = "\nUNION ALL\n".join(
+    [f"SELECT '{name}' AS report, count(*) AS rows FROM ({sql}) AS r_{name}" for name, sql, _ in _report_sqls()]
+    + [f"SELECT 'active_subjects', count(*) FROM ({ACTIVE_SUBJECTS_SQL}) AS a",
+       "SELECT 'catalogue_rows', count(*) FROM (SELECT DISTINCT * FROM catalogue) AS c"]
+)
+
+_CLEAN_RULES = {n for n, _, _ in _report_sqls()} - {"predmety_kde_garant_neuci", "garant_neprednasi"}
+
+CLEAN_SUBJECTS_SQL = f"""WITH {SYLLABUS_CTE.strip()},
+flagged AS (SELECT DISTINCT department, code, year FROM ({_findings_sql(_CLEAN_RULES)}) AS f)
+SELECT s.department, s.code, s.year, s.title FROM syllabus s
+WHERE NOT EXISTS (SELECT 1 FROM flagged f WHERE f.department = s.department AND f.code = s.code
+                  AND f.year = s.year)"""
+
+TEACHER_FINDINGS_DIGEST_SQL = f"""SELECT f.teacher_id, f.rule, cb.name AS teacher_name, count(*) AS findings
+FROM ({FINDINGS_TABLE_SQL}) AS f LEFT JOIN teacher_codebook cb ON cb.teacher_id = f.teacher_id
+WHERE f.teacher_id IS NOT NULL GROUP BY f.teacher_id, f.rule, cb.name"""

@@ -270,3 +270,84 @@ def rule_report(inputs: AuditInputs, report: str, include_unscheduled: bool = Fa
 
 def role_named(name: str) -> Role:
     return ROLE_BY_NAME[name]
+
+
+# ------------------------------------------------------- all rules in one pass
+
+def _weekly_teaching():
+    weekly = F.lit(False)
+    for r in ROLES:
+        weekly = weekly | (has_load(r.load) & F.coalesce(F.col(r.unit) == WEEKLY_UNIT, F.lit(False)))
+    return weekly
+
+
+def fired_active_rules(active: DataFrame) -> DataFrame:
+    """Rules R1-R7 evaluated together: one row per (active row, rule it trips).
+
+    Columns: report, department, code, year, role, teacher_ids (the
+    offending guarantors of the two guarantor rules, else null).  The input
+    keeps its multiplicity, so counting rows per report gives report sizes.
+    """
+    no_ids = F.lit(None).cast("array<bigint>")
+    no_role = F.lit(None).cast("string")
+
+    def fired(cond, report, role, teachers):
+        return F.when(cond, F.struct(F.lit(report).alias("report"), role.alias("role"),
+                                     teachers.alias("teacher_ids")))
+
+    off_teaching = members_not_in("guarantor_ids", *[r.ids for r in ROLES])
+    off_lecturing = members_not_in("guarantor_ids", LECTURE.ids)
+    checks = [
+        fired(F.col("guarantor_ids").isNull(), NO_GUARANTOR, no_role, no_ids),
+        fired(F.coalesce(F.size("guarantor_ids") > 1, F.lit(False)), SEVERAL_GUARANTORS, no_role, no_ids),
+        *[fired(has_load(r.load) & F.col(r.ids).isNull(), r.missing_report, F.lit(r.name), no_ids) for r in ROLES],
+        fired(_weekly_teaching() & F.coalesce(F.size(off_teaching) > 0, F.lit(False)), GUARANTOR_NOT_TEACHING,
+              no_role, off_teaching),
+        fired(has_load(LECTURE.load) & F.coalesce(F.size(off_lecturing) > 0, F.lit(False)),
+              GUARANTOR_NOT_LECTURING, F.lit(LECTURE.name), off_lecturing),
+    ]
+    return active.select(
+        *SUBJECT_KEY, F.inline(F.filter(F.array(*checks), lambda x: x.isNotNull()))
+    ).select("report", *SUBJECT_KEY, "role", "teacher_ids")
+
+
+def stacked_roles(syllabus: DataFrame) -> DataFrame:
+    """The syllabus with one row per role: (key, role, event_type, roster ids)."""
+    parts = None
+    for r in ROLES:
+        part = syllabus.select(*SUBJECT_KEY, F.lit(r.name).alias("role"), F.lit(r.event_type).alias("event_type"),
+                               F.lit(r.unscheduled_report).alias("report"), F.col(r.ids).alias("ids"))
+        parts = part if parts is None else parts.unionByName(part)
+    return parts
+
+
+def unscheduled_all_roles(syllabus: DataFrame, scheduled: DataFrame) -> DataFrame:
+    """R8-R10 together: one row per roster element missing from its role's scheduled set."""
+    joined = stacked_roles(syllabus).join(scheduled, [*SUBJECT_KEY, "event_type"])
+    members = joined.select("report", *SUBJECT_KEY, "role", "scheduled_ids", F.explode("ids").alias("teacher_id"))
+    return members.filter(F.col("teacher_id").isNotNull() & ~contains("scheduled_ids", "teacher_id")).select(
+        "report", *SUBJECT_KEY, "role", "teacher_id"
+    )
+
+
+def unlisted_all_roles(distinct_assignments: DataFrame, syllabus: DataFrame) -> DataFrame:
+    """R11-R13 together: offending distinct assignments of the three types, one syllabus join."""
+    syl = syllabus.select(
+        F.col("department").alias("syllabus_department"), F.col("code").alias("__syllabus_code"),
+        F.col("year").alias("__syllabus_year"), *[r.ids for r in ROLES],
+    )
+    known_codes = syllabus.select("code", "year").distinct().withColumn("__code_known", F.lit(True))
+    matched = distinct_assignments.join(
+        syl,
+        (F.col("department") == F.col("syllabus_department")) & (F.col("code") == F.col("__syllabus_code"))
+        & (F.col("year") == F.col("__syllabus_year")),
+        "left",
+    ).join(known_codes, ["code", "year"], "left")
+    roster = F.coalesce(*[F.when(F.col("event_type") == r.event_type, F.col(r.ids)) for r in ROLES])
+    report = F.coalesce(*[F.when(F.col("event_type") == r.event_type, F.lit(r.unlisted_report)) for r in ROLES])
+    role = F.coalesce(*[F.when(F.col("event_type") == r.event_type, F.lit(r.name)) for r in ROLES])
+    keep = F.col("syllabus_department").isNotNull() | F.col("__code_known").isNull()
+    offending = F.col("teacher_id").isNull() | ~contains(roster, "teacher_id")
+    return matched.filter(keep & offending).select(
+        report.alias("report"), *SUBJECT_KEY, role.alias("role"), "teacher_id"
+    )

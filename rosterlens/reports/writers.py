@@ -150,7 +150,10 @@ class ReportWriter:
 
     def _write_csv(self, flat: DataFrame, staging: str) -> tuple[int, int]:
         obs = Observation()
-        bad_char = _text_of_row(flat).rlike(unencodable_pattern(self.encoding))
+        if self.encoding.replace("-", "").lower() in ("utf8", "utf16", "utf32"):
+            bad_char = F.lit(False)
+        else:
+            bad_char = _text_of_row(flat).rlike(unencodable_pattern(self.encoding))
         observed = flat.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(bad_char).alias("bad"))
         conf = self.spark.conf
         previous = conf.get("spark.sql.legacy.javaCharsets", "false")
