@@ -3,12 +3,14 @@
 from rosterlens.functions.columns import (
     academic_year,
     contains,
+    dated,
     has_load,
     join_list,
     members_not_in,
     parse_id_text,
     parse_int_text,
     quoted_names,
+    scalar_to_list,
     sorted_distinct_ids,
     strip_white_space,
     subject_key,
@@ -18,12 +20,14 @@ from rosterlens.functions.columns import (
 __all__ = [
     "academic_year",
     "contains",
+    "dated",
     "has_load",
     "join_list",
     "members_not_in",
     "parse_id_text",
     "parse_int_text",
     "quoted_names",
+    "scalar_to_list",
     "sorted_distinct_ids",
     "strip_white_space",
     "subject_key",

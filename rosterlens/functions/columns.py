@@ -109,6 +109,17 @@ def academic_year(ts: Column | str) -> Column:
     return (F.year(t) - F.when(F.month(t) < 8, 1).otherwise(0)).cast("int")
 
 
+def scalar_to_list(c: Column | str) -> Column:
+    """A scalar as a one-element list; null stays null."""
+    col = _col(c)
+    return F.when(col.isNotNull(), F.array(col))
+
+
+def dated(date_from: Column | str = "date_from") -> Column:
+    """The event has a non-empty start date."""
+    return F.coalesce(F.length(_col(date_from)) > 0, F.lit(False))
+
+
 def sorted_distinct_ids(arr: Column | str) -> Column:
     """Distinct non-null elements, ascending."""
     return F.array_sort(F.array_distinct(F.array_compact(_col(arr))))

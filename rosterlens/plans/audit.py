@@ -335,3 +335,50 @@ def programme_scope(catalogue: DataFrame, timetable: DataFrame, branches: DataFr
         .join(common_codes, "code", "left_semi")
     )
     return subjects, events
+
+
+SCOPE_KINDS = {
+    "department": "department", "katedra": "department",
+    "faculty": "faculty", "fakulta": "faculty",
+    "teacher": "teacher", "ucitel": "teacher",
+    "programme": "programme", "studijni_program": "programme",
+}
+
+
+def current_academic_year() -> F.Column:
+    """The academic year of the current instant, as text (the year turns on 1 August)."""
+    from rosterlens.functions import academic_year
+
+    return academic_year(F.current_timestamp()).cast("string")
+
+
+def scope(kind: str, target, catalogue: DataFrame, timetable: DataFrame, *, workplaces: DataFrame | None = None,
+          teacher_subjects: DataFrame | None = None, branches: DataFrame | None = None,
+          branch_subjects: DataFrame | None = None, year: str | None = None,
+          language: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Pick the scope's catalogue and timetable rows: department, faculty, teacher or programme.
+
+    An empty target is rejected; a single string is one key.  Without a
+    year, the current academic year is used (evaluated on the cluster, not
+    the driver); ``language`` restricts the timetable's teaching language.
+    """
+    kind_name = SCOPE_KINDS.get(str(kind).lower())
+    if kind_name is None:
+        raise ValueError(f"unknown scope kind {kind!r}")
+    keys = as_key_list(target)
+    if not keys:
+        raise ValueError("an audit scope needs at least one target")
+    year_col = F.lit(year) if year is not None else current_academic_year()
+    cat = catalogue.filter(F.col("year") == year_col)
+    tt = timetable.filter(F.col("year") == year_col)
+    if language is not None:
+        tt = tt.filter(F.col("language") == language)
+    if kind_name == "department":
+        return department_scope(cat, tt, keys)
+    if kind_name == "faculty":
+        return faculty_scope(cat, tt, workplaces, keys)
+    if kind_name == "teacher":
+        return teacher_scope(cat, tt, teacher_subjects, keys)
+    if year is None:
+        raise ValueError("a programme scope needs an explicit year")
+    return programme_scope(cat, tt, branches, branch_subjects, keys, year)

@@ -11,7 +11,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterlens.functions import parse_int_text, with_parsed_ids
+from rosterlens.functions import dated, parse_int_text, with_parsed_ids
 from rosterlens.operators import first_per_key, having_key_in
 from rosterlens.schemas import ID_COLUMNS, ROLES, SUBJECT_KEY
 
@@ -50,8 +50,13 @@ def syllabus(catalogue: DataFrame) -> DataFrame:
     return with_parsed_ids(first, ID_COLUMNS)
 
 
-def assignments(timetable: DataFrame) -> DataFrame:
-    """One row per timetable row and parsed teacher; a teacherless row keeps one null teacher."""
+def assignments(timetable: DataFrame, dated_only: bool = False) -> DataFrame:
+    """One row per timetable row and parsed teacher; a teacherless row keeps one null teacher.
+
+    ``dated_only`` keeps only events with a start date (off by default).
+    """
+    if dated_only:
+        timetable = timetable.filter(dated("date_from"))
     parsed = with_parsed_ids(timetable.select(*ASSIGNMENT_COLUMNS, "teacher_ids"), ["teacher_ids"])
     return parsed.select(*ASSIGNMENT_COLUMNS, F.explode_outer("teacher_ids").alias("teacher_id"))
 

@@ -142,6 +142,25 @@ def land_partitioned(df: DataFrame, path: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def mismatched_columns(base_schema, batch_schema) -> dict[str, list[str]]:
+    """Columns of ``batch_schema`` whose type differs from the base column of the same name.
+
+    Returns base type (as a simple string) -> column names; it reads schemas
+    only, no data.
+    """
+    base = {f.name: f.dataType for f in base_schema.fields}
+    out: dict[str, list[str]] = {}
+    for f in batch_schema.fields:
+        if f.name in base and base[f.name] != f.dataType:
+            out.setdefault(base[f.name].simpleString(), []).append(f.name)
+    return out
+
+
+def null_out(df: DataFrame, columns) -> DataFrame:
+    """Zero-length text becomes null in the given columns; white space is kept."""
+    return df.withColumns({c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in columns})
+
+
 def conform_batch(base_schema, batch: DataFrame) -> DataFrame:
     """Shape a fetched batch like the base table before appending it.
 

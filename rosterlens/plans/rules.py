@@ -223,13 +223,15 @@ def unlisted_teachers(
     )
 
 
-def idle_roster_teachers(syllabus: DataFrame, timetable: DataFrame, names: DataFrame) -> DataFrame:
+def idle_roster_teachers(syllabus: DataFrame, timetable: DataFrame, names: DataFrame,
+                         dated_only: bool = False) -> DataFrame:
     """Roster members, per role, who appear in no timetable row at all.
 
     The busy set is reduced to distinct teacher ids before the anti join,
-    so a teacher with many events costs one row.
+    so a teacher with many events costs one row.  ``dated_only`` counts only
+    events with a start date as teaching.
     """
-    busy = assignments(timetable).select("teacher_id").filter(F.col("teacher_id").isNotNull()).distinct()
+    busy = assignments(timetable, dated_only).select("teacher_id").filter(F.col("teacher_id").isNotNull()).distinct()
     stacked = None
     for r in ROLES:
         part = syllabus.select(

@@ -198,6 +198,18 @@ def _open_output(path: str):
     return filesystem.open_output_stream(inner)
 
 
+def _replace(src: str, dst: str) -> None:
+    """Move a finished task-attempt file onto its final name (atomic on one file system)."""
+    from pyarrow import fs as pafs
+
+    src, dst = (re.sub(r"^file:/*", "/", p) if p.startswith("file:") else p for p in (src, dst))
+    if src.startswith("/"):
+        pafs.LocalFileSystem().move(src, dst)
+    else:
+        filesystem, inner_src = pafs.FileSystem.from_uri(src)
+        filesystem.move(inner_src, pafs.FileSystem.from_uri(dst)[1])
+
+
 def _make_dirs(path: str) -> None:
     from pyarrow import fs as pafs
 
@@ -231,6 +243,10 @@ def write_workbooks(df: DataFrame, folder: str, prefix: str, group: str = "depar
 
     def write_partition(batches):
         import pandas as pd
+        from pyspark import TaskContext
+
+        ctx = TaskContext.get()
+        attempt = str(ctx.taskAttemptId()) if ctx else "0"
 
         current = None
         writer = None
@@ -241,6 +257,7 @@ def write_workbooks(df: DataFrame, folder: str, prefix: str, group: str = "depar
             if writer is not None:
                 writer.close()
                 stream.close()
+                _replace(f"{folder}/.{file_name}.{attempt}", f"{folder}/{file_name}")
                 results.append((current, writer.rows, writer.sheets, file_name))
 
         made = False
@@ -259,7 +276,7 @@ def write_workbooks(df: DataFrame, folder: str, prefix: str, group: str = "depar
                         finish()
                         current = key
                         file_name = f"{prefix}_{_safe_name(key)}.xlsx"
-                        stream = _open_output(f"{folder}/{file_name}")
+                        stream = _open_output(f"{folder}/.{file_name}.{attempt}")
                         writer = WorkbookWriter(stream, header, sheet_rows)
                     chunk = pdf.iloc[start:i].astype(object).where(pdf.iloc[start:i].notna(), None)
                     writer.write_rows(chunk.itertuples(index=False, name=None))
