@@ -55,4 +55,10 @@ def oracle_queries() -> dict[str, str]:
         "finding_counts": Q.FINDING_COUNTS_SQL,
         "clean_subjects": Q.CLEAN_SUBJECTS_SQL,
         "teacher_findings_digest": Q.TEACHER_FINDINGS_DIGEST_SQL,
+        "full_audit": Q.FULL_AUDIT_SQL,
+        "audit_selected_rules": Q.AUDIT_SELECTED_RULES_SQL,
+        "department_scope_audit": Q.DEPARTMENT_SCOPE_AUDIT_SQL,
+        "faculty_scope_audit": Q.FACULTY_SCOPE_AUDIT_SQL,
+        "teacher_scope_audit": Q.TEACHER_SCOPE_AUDIT_SQL,
+        "programme_scope_audit": Q.PROGRAMME_SCOPE_AUDIT_SQL,
     }

@@ -566,3 +566,46 @@ WHERE NOT EXISTS (SELECT 1 FROM flagged f WHERE f.department = s.department AND
 TEACHER_FINDINGS_DIGEST_SQL = f"""SELECT f.teacher_id, f.rule, cb.name AS teacher_name, count(*) AS findings
 FROM ({FINDINGS_TABLE_SQL}) AS f LEFT JOIN teacher_codebook cb ON cb.teacher_id = f.teacher_id
 WHERE f.teacher_id IS NOT NULL GROUP BY f.teacher_id, f.rule, cb.name"""
+
+
+# ----------------------------------------------------------- audits and scopes
+
+def _scoped(sql: str, catalogue_where: str, timetable_where: str) -> str:
+    """Run ``sql`` over catalogue and timetable restricted by the given conditions."""
+    return (f"WITH catalogue AS (SELECT * FROM main.catalogue WHERE {catalogue_where}), "
+            f"timetable AS (SELECT * FROM main.timetable WHERE {timetable_where}) "
+            f"SELECT * FROM ({sql}) AS scoped")
+
+
+def _audit_counts_sql(reports: list[str] | None = None) -> str:
+    chosen = [(n, s) for n, s, _ in _report_sqls() if reports is None or n in reports]
+    return "\nUNION ALL\n".join(f"SELECT '{n}' AS report, count(*) AS rows FROM ({s}) AS r_{n}" for n, s in chosen)
+
+
+FULL_AUDIT_SQL = _audit_counts_sql()
+AUDIT_SELECTED_RULES_SQL = _audit_counts_sql(["bez_garanta", "chybi_cvicici", "garant_neprednasi",
+                                              "cviceni_bez_cvicich"])
+DEPARTMENT_SCOPE_AUDIT_SQL = _scoped(FULL_AUDIT_SQL, "department IN ('KVP')", "department IN ('KVP')")
+
+_FACULTY_DEPARTMENTS = ("department IN (SELECT workplace_code FROM workplaces WHERE workplace_type = 'K' "
+                        "AND parent_code IN ('FPV', 'FEK', 'FHS'))")
+FACULTY_SCOPE_AUDIT_SQL = _scoped(FULL_AUDIT_SQL, _FACULTY_DEPARTMENTS, _FACULTY_DEPARTMENTS)
+
+TEACHER_SCOPE_AUDIT_SQL = _scoped(
+    FULL_AUDIT_SQL,
+    "EXISTS (SELECT 1 FROM teacher_subjects ts WHERE ts.teacher_id IN (1007, 100041, 100092) "
+    "AND ts.department = main.catalogue.department AND ts.code = main.catalogue.code "
+    "AND ts.year = main.catalogue.year)",
+    f"len(list_filter(coalesce({id_list('teacher_ids')}, []::BIGINT[]), "
+    "lambda v: v IN (1007, 100041, 100092))) > 0",
+)
+
+_PROGRAMME_COMMON = (f"(SELECT * FROM ({PROGRAMME_COMMON_SUBJECTS_SQL}) AS pc "
+                     "WHERE pc.programme_id IN (1000, 1001, 1002) AND pc.year = '2024')")
+PROGRAMME_SCOPE_AUDIT_SQL = _scoped(
+    FULL_AUDIT_SQL,
+    f"year = '2024' AND (department, code) IN (SELECT (department, code) FROM {_PROGRAMME_COMMON})",
+    "year = '2024' AND department IN (SELECT c.department FROM main.catalogue c WHERE c.year = '2024' AND "
+    f"(c.department, c.code) IN (SELECT (department, code) FROM {_PROGRAMME_COMMON})) "
+    f"AND code IN (SELECT code FROM {_PROGRAMME_COMMON})",
+)
