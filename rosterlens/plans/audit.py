@@ -76,33 +76,54 @@ def run_audit(
     suffix: str | None = None,
     resume: bool = False,
     encoding: str = "UTF-8",
+    parallel_reports: int = 4,
 ) -> list[dict]:
-    """Write the selected reports below ``folder``; returns one dict per report.
+    """Write the selected reports below ``folder``; returns one dict per report, in audit order.
 
     The format and the rule names are validated before anything is
     written.  With ``resume`` a report already complete in the folder is kept
     and only missing or incomplete reports are written again.  CSV reports
     are UTF-8 unless another ``encoding`` is asked for (the Windows-1250
     export is :func:`rosterlens.jobs.export_reports_csv`).
+
+    The shared inputs are materialised once; the reports are then written
+    as concurrent Spark jobs (``parallel_reports`` at a time), each exactly
+    once, so small reports do not leave the cluster idle.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     selected = validate_rules(rules)
     fmt = normalise_format(file_format)
     spark = inputs.catalogue.sparkSession
     writer = ReportWriter(spark, folder, fmt, suffix, encoding=encoding)
+    kept: dict[str, int] = {}
+    if resume:
+        for report in selected:
+            rows = writer.complete_rows(report)
+            if rows is not None:
+                kept[report] = rows
+    todo = [r for r in selected if r not in kept]
+
+    def write(report: str):
+        done = writer.write(report, rule_report(inputs, report), separator_of(report))
+        if not done.written:
+            raise RuntimeError(done.error)
+        return done
+
     results = []
     try:
+        if todo:
+            inputs.materialise(todo)
+        with ThreadPoolExecutor(max_workers=max(1, parallel_reports)) as pool:
+            written = dict(zip(todo, pool.map(write, todo)))
         for report in selected:
-            if resume:
-                rows = writer.complete_rows(report)
-                if rows is not None:
-                    results.append({"report": report, "rows": rows, "rewritten": False,
-                                    "path": writer.relative_name(report), "written": True})
-                    continue
-            done = writer.write(report, rule_report(inputs, report), separator_of(report))
-            if not done.written:
-                raise RuntimeError(done.error)
-            results.append({"report": report, "rows": done.rows, "rewritten": True,
-                            "path": done.path, "written": True})
+            if report in kept:
+                results.append({"report": report, "rows": kept[report], "rewritten": False,
+                                "path": writer.relative_name(report), "written": True})
+            else:
+                done = written[report]
+                results.append({"report": report, "rows": done.rows, "rewritten": True,
+                                "path": done.path, "written": True})
     finally:
         inputs.release()
     return results

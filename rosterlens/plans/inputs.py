@@ -149,6 +149,22 @@ class AuditInputs:
             "unlisted", lambda: unlisted_assignments(self.timetable, [r.event_type for r in ROLES])
         )
 
+    def materialise(self, reports=None) -> None:
+        """Compute and keep the shared frames the given reports need, once, before they run."""
+        if not self._persist:
+            return
+        from rosterlens.schemas import ACTIVE_ROW_REPORTS, REPORTS
+
+        reports = set(REPORTS if reports is None else reports)
+        active_reports = set(ACTIVE_ROW_REPORTS)
+        needed = []
+        if reports & active_reports:
+            needed.append(self.active)
+        if reports - active_reports:
+            needed += [self.syllabus, self.unlisted, self.scheduled]
+        for df in needed:
+            df.write.format("noop").mode("overwrite").save()
+
     def release(self) -> None:
         for df in self._cache.values():
             if self._persist:

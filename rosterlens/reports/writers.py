@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import json
 import re
+import threading
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -81,6 +83,35 @@ def _text_of_row(df: DataFrame) -> F.Column:
     return F.concat_ws("", *texts) if texts else F.lit("")
 
 
+_CHARSET_LOCK = threading.Lock()
+_CHARSET_USERS = {"count": 0, "previous": "false"}
+_BUILT_IN_CHARSETS = {"utf8", "utf16", "utf16be", "utf16le", "utf32", "usascii", "iso88591"}
+
+
+@contextmanager
+def _java_charsets(spark: SparkSession, encoding: str):
+    """Allow any Java charset in the CSV writer while at least one writer needs it.
+
+    Reference-counted, so concurrent report writes neither race on the
+    setting nor restore it while another write still plans with it.
+    """
+    if re.sub(r"[^a-z0-9]", "", encoding.lower()) in _BUILT_IN_CHARSETS:
+        yield
+        return
+    with _CHARSET_LOCK:
+        if _CHARSET_USERS["count"] == 0:
+            _CHARSET_USERS["previous"] = spark.conf.get("spark.sql.legacy.javaCharsets", "false")
+            spark.conf.set("spark.sql.legacy.javaCharsets", "true")
+        _CHARSET_USERS["count"] += 1
+    try:
+        yield
+    finally:
+        with _CHARSET_LOCK:
+            _CHARSET_USERS["count"] -= 1
+            if _CHARSET_USERS["count"] == 0:
+                spark.conf.set("spark.sql.legacy.javaCharsets", _CHARSET_USERS["previous"])
+
+
 @dataclass
 class Written:
     report: str
@@ -155,17 +186,12 @@ class ReportWriter:
         else:
             bad_char = _text_of_row(flat).rlike(unencodable_pattern(self.encoding))
         observed = flat.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(bad_char).alias("bad"))
-        conf = self.spark.conf
-        previous = conf.get("spark.sql.legacy.javaCharsets", "false")
-        conf.set("spark.sql.legacy.javaCharsets", "true")
-        try:
+        with _java_charsets(self.spark, self.encoding):
             (observed.write.mode("errorifexists")
              .option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
              .option("encoding", self.encoding)
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .csv(staging))
-        finally:
-            conf.set("spark.sql.legacy.javaCharsets", previous)
         metrics = obs.get
         return int(metrics.get("rows", 0)), int(metrics.get("bad", 0))
 

@@ -152,4 +152,6 @@ REPORTS = (
     SEMINAR.unlisted_report,
 )
 UNLISTED_REPORTS = tuple(r.unlisted_report for r in ROLES)
+# Reports computed from active catalogue rows alone (no timetable join beyond activity).
+ACTIVE_ROW_REPORTS = REPORTS[:7]
 CLEAN_REPORT = "bez_problemu"
