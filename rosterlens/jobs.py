@@ -8,6 +8,8 @@ session's shared checkpoint folder unless an output folder is given.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rosterlens.plans import audit as A
@@ -22,6 +24,9 @@ from rosterlens.session import new_run_folder
 from rosterlens.sources.tables import Tables
 
 
+_log = logging.getLogger("rosterlens")
+
+
 def _inputs(spark: SparkSession, folder: str, persist: bool = False) -> AuditInputs:
     t = Tables(spark, folder)
     return AuditInputs(t.catalogue, t.timetable, t.teacher_codebook, persist=persist)
@@ -241,6 +246,8 @@ def export_reports_csv(spark: SparkSession, folder: str, output: str | None = No
     try:
         for report in A.REPORTS:
             done = writer.write(report, R.rule_report(inputs, report), A.separator_of(report))
+            if not done.written:
+                _log.error(done.error)
             rows.append((report, done.rows, done.written))
     finally:
         inputs.release()

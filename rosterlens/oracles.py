@@ -61,4 +61,5 @@ def oracle_queries() -> dict[str, str]:
         "faculty_scope_audit": Q.FACULTY_SCOPE_AUDIT_SQL,
         "teacher_scope_audit": Q.TEACHER_SCOPE_AUDIT_SQL,
         "programme_scope_audit": Q.PROGRAMME_SCOPE_AUDIT_SQL,
+        "department_scorecard": Q.DEPARTMENT_SCORECARD_SQL,
     }

@@ -609,3 +609,21 @@ PROGRAMME_SCOPE_AUDIT_SQL = _scoped(
     f"(c.department, c.code) IN (SELECT (department, code) FROM {_PROGRAMME_COMMON})) "
     f"AND code IN (SELECT code FROM {_PROGRAMME_COMMON})",
 )
+
+DEPARTMENT_SCORECARD_SQL = f"""WITH
+report_rows AS (
+  {" UNION ALL ".join(f"SELECT '{n}' AS report, department, year FROM ({s}) AS r_{n}" for n, s, _ in _report_sqls())}
+),
+per_report AS (SELECT department, year, report, count(*) AS rows FROM report_rows GROUP BY 1, 2, 3),
+subjects AS (SELECT department, year, count(*) AS subjects FROM (SELECT DISTINCT department, code, year FROM catalogue)
+             GROUP BY 1, 2),
+clean AS (SELECT department, year, count(*) AS clean FROM ({CLEAN_SUBJECTS_SQL}) AS c GROUP BY 1, 2),
+grid AS (
+  {" UNION ALL ".join(f"SELECT department, year, subjects, '{n}' AS report FROM subjects" for n, _, _ in _report_sqls())}
+)
+SELECT s.department, s.year, s.report, coalesce(p.rows, 0) AS rows, s.subjects, coalesce(c.clean, 0) AS clean,
+       CAST(coalesce(c.clean, 0) AS DOUBLE) / s.subjects AS clean_share
+FROM grid s
+LEFT JOIN per_report p ON p.department IS NOT DISTINCT FROM s.department AND p.year IS NOT DISTINCT FROM s.year
+  AND p.report = s.report
+LEFT JOIN clean c ON c.department IS NOT DISTINCT FROM s.department AND c.year IS NOT DISTINCT FROM s.year"""
