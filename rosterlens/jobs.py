@@ -638,3 +638,16 @@ def conform_feed_batches(spark: SparkSession, base: DataFrame, *batches: DataFra
     from rosterlens.plans import landing as G
 
     return G.conform_append(base, *batches)
+
+
+def accreditation_comparison(spark: SparkSession, folder: str, record: str | None = None) -> DataFrame:
+    """Current declared staffing against the accreditation record (Parquet, catalogue columns).
+
+    Without a record table, each subject's first-published version stands as its record.
+    """
+    from rosterlens.plans import analytics as N
+    from rosterlens.schemas import CATALOGUE
+
+    catalogue = Tables(spark, folder).catalogue
+    accredited = spark.read.schema(CATALOGUE).parquet(record) if record else None
+    return N.accreditation_comparison(catalogue, accredited)

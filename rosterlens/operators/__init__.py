@@ -2,6 +2,7 @@
 
 from rosterlens.operators.reconcile import (
     distinct_keys,
+    field_changes,
     first_per_key,
     having_key_in,
     in_every_group,
@@ -12,6 +13,7 @@ from rosterlens.operators.reconcile import (
 
 __all__ = [
     "distinct_keys",
+    "field_changes",
     "first_per_key",
     "having_key_in",
     "in_every_group",

@@ -100,3 +100,24 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
 def empty_like(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
     """An empty frame with the schema of ``df`` (or ``schema``)."""
     return df.sparkSession.createDataFrame([], schema or df.schema)
+
+
+def field_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], fields: Sequence[str],
+                  old_name: str = "old_value", new_name: str = "new_value") -> DataFrame:
+    """Per key present in both frames, one row per field whose text value differs (null equals null).
+
+    ``old`` and ``new`` carry the key columns and each field already
+    rendered as text.  The comparison is one join and an ``inline`` of the
+    changed fields, not one join per field.
+    """
+    keys = list(keys)
+    a = old.select(*keys, *[F.col(f).alias(f"__old_{f}") for f in fields])
+    b = new.select(*keys, *[F.col(f).alias(f"__new_{f}") for f in fields])
+    both = a.join(b, keys)
+    changes = F.array(*[
+        F.when(~F.col(f"__old_{f}").eqNullSafe(F.col(f"__new_{f}")), F.struct(
+            F.lit(f).alias("field"), F.col(f"__old_{f}").alias(old_name), F.col(f"__new_{f}").alias(new_name)
+        ))
+        for f in fields
+    ])
+    return both.select(*keys, F.inline(F.filter(changes, lambda x: x.isNotNull())))

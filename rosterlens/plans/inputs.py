@@ -37,8 +37,8 @@ def active_rows(catalogue: DataFrame, timetable: DataFrame) -> DataFrame:
     return having_key_in(catalogue, timetable, SUBJECT_KEY).distinct()
 
 
-def syllabus(catalogue: DataFrame) -> DataFrame:
-    """One row per subject key: its earliest-fetched catalogue row, rosters parsed.
+def first_versions(catalogue: DataFrame) -> DataFrame:
+    """One raw catalogue row per subject key: the earliest fetch.
 
     Rows with a null key part are dropped; ties on ``fetched_at`` are broken
     by the remaining columns as text, nulls first.
@@ -46,8 +46,12 @@ def syllabus(catalogue: DataFrame) -> DataFrame:
     keyed = catalogue.filter(
         F.col("department").isNotNull() & F.col("code").isNotNull() & F.col("year").isNotNull()
     )
-    first = first_per_key(keyed, SUBJECT_KEY, ["fetched_at"])
-    return with_parsed_ids(first, ID_COLUMNS)
+    return first_per_key(keyed, SUBJECT_KEY, ["fetched_at"])
+
+
+def syllabus(catalogue: DataFrame) -> DataFrame:
+    """One row per subject key: its earliest-fetched catalogue row, rosters parsed."""
+    return with_parsed_ids(first_versions(catalogue), ID_COLUMNS)
 
 
 def assignments(timetable: DataFrame, dated_only: bool = False) -> DataFrame:
