@@ -62,4 +62,11 @@ def oracle_queries() -> dict[str, str]:
         "teacher_scope_audit": Q.TEACHER_SCOPE_AUDIT_SQL,
         "programme_scope_audit": Q.PROGRAMME_SCOPE_AUDIT_SQL,
         "department_scorecard": Q.DEPARTMENT_SCORECARD_SQL,
+        "report_preview": Q.REPORT_PREVIEW_SQL,
+        "flatten_for_export": Q.FLATTEN_FOR_EXPORT_SQL,
+        "normalise_catalogue": Q.NORMALISE_CATALOGUE_SQL,
+        "land_snapshot_tables": Q.LAND_SNAPSHOT_TABLES_SQL,
+        "write_report_set": Q.WRITE_REPORT_SET_SQL,
+        "export_reports_xlsx": Q.EXPORT_REPORTS_XLSX_SQL,
+        "export_reports_csv": Q.EXPORT_REPORTS_CSV_SQL,
     }

@@ -627,3 +627,74 @@ FROM grid s
 LEFT JOIN per_report p ON p.department IS NOT DISTINCT FROM s.department AND p.year IS NOT DISTINCT FROM s.year
   AND p.report = s.report
 LEFT JOIN clean c ON c.department IS NOT DISTINCT FROM s.department AND c.year IS NOT DISTINCT FROM s.year"""
+
+
+# ------------------------------------------------------------ exports
+
+REPORT_PREVIEW_SQL = f"""SELECT * FROM ({MISSING_EXERCISE_TEACHER_SQL}) AS r
+ORDER BY department NULLS FIRST, code NULLS FIRST, year NULLS FIRST, exercise_names NULLS FIRST,
+         CAST(exercise_ids AS VARCHAR) NULLS FIRST, CAST(exercise_load AS VARCHAR) NULLS FIRST,
+         exercise_unit NULLS FIRST
+LIMIT 5"""
+
+
+def _list_text(col: str) -> str:
+    return f"array_to_string(list_transform({col}, lambda x: coalesce(CAST(x AS VARCHAR), '')), ',')"
+
+
+FLATTEN_FOR_EXPORT_SQL = f"""SELECT {_list_text('offending_guarantor_ids')} AS offending_guarantor_ids, department, code,
+       year, {_list_text('lecture_ids')} AS lecture_ids, lecture_load
+FROM ({GUARANTOR_NOT_LECTURING_SQL}) AS r"""
+
+
+def _normalise_catalogue_sql() -> str:
+    from rosterlens.schemas import CATALOGUE_FIELDS
+
+    cols = []
+    for c in _columns(CATALOGUE_FIELDS):
+        if c in ("guarantor_ids", "lecture_ids", "exercise_ids", "seminar_ids", "combined_form_hours"):
+            cols.append(f"{id_list('c.' + c)} AS {c}")
+        elif c.endswith("_load"):
+            cols.append(f"{c[0]}l.v AS {c}")
+        else:
+            cols.append(f"c.{c}")
+    lateral = "".join(
+        f", LATERAL (SELECT UNNEST(coalesce({id_list('c.' + r + '_load')}, [NULL::BIGINT])) AS v) AS {r[0]}l"
+        for r in ("lecture", "exercise", "seminar")
+    )
+    return f"SELECT {', '.join(cols)}, c.department || '/' || c.code AS subject_key FROM catalogue c{lateral}"
+
+
+NORMALISE_CATALOGUE_SQL = _normalise_catalogue_sql()
+
+LAND_SNAPSHOT_TABLES_SQL = """SELECT 'catalogue' AS table_name, year, department, count(*) AS rows
+FROM catalogue GROUP BY year, department
+UNION ALL
+SELECT 'timetable', year, department, count(*) FROM timetable GROUP BY year, department"""
+
+WRITE_REPORT_SET_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS report, '{n}_audit.csv' AS path, count(*) AS rows FROM ({s}) AS r_{n}"
+    for n, s, _ in _report_sqls()
+)
+
+EXPORT_REPORTS_XLSX_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS report, department, count(*) AS rows FROM ({s}) AS r_{n} GROUP BY department"
+    for n, s, _ in _report_sqls()
+)
+
+
+def _export_csv_sql() -> str:
+    from rosterlens.reports.writers import unencodable_pattern
+
+    bad = unencodable_pattern("windows-1250")
+    parts = []
+    for n, s, _ in _report_sqls():
+        parts.append(
+            f"SELECT '{n}' AS report, count(*) AS rows, "
+            f"NOT coalesce(bool_or(regexp_matches(CAST(r_{n} AS VARCHAR), '{bad}')), FALSE) "
+            f"AS written FROM ({s}) AS r_{n}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+EXPORT_REPORTS_CSV_SQL = _export_csv_sql()
