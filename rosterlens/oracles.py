@@ -69,4 +69,9 @@ def oracle_queries() -> dict[str, str]:
         "write_report_set": Q.WRITE_REPORT_SET_SQL,
         "export_reports_xlsx": Q.EXPORT_REPORTS_XLSX_SQL,
         "export_reports_csv": Q.EXPORT_REPORTS_CSV_SQL,
+        "streaming_timetable_upsert": Q.STREAMING_TIMETABLE_UPSERT_SQL,
+        "streaming_unlisted_teacher_alerts": Q.STREAMING_UNLISTED_TEACHER_ALERTS_SQL,
+        "streaming_department_event_counts": Q.STREAMING_DEPARTMENT_EVENT_COUNTS_SQL,
+        "year_on_year_revisions": Q.YEAR_ON_YEAR_REVISIONS_SQL,
+        "accreditation_comparison": Q.ACCREDITATION_COMPARISON_SQL,
     }

@@ -698,3 +698,99 @@ def _export_csv_sql() -> str:
 
 
 EXPORT_REPORTS_CSV_SQL = _export_csv_sql()
+
+
+# ------------------------------------------------------------ streams (final state)
+
+STREAMING_TIMETABLE_UPSERT_SQL = MERGE_TIMETABLE_REFETCH_SQL
+
+STREAMING_UNLISTED_TEACHER_ALERTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS report, department, code, teacher_id, event_type, year, date_from, date_to, time_from, "
+    f"time_to, syllabus_department, teacher_name FROM ({s}) AS r_{n}"
+    for n, s in (("prednasky_bez_prednasejicich", LECTURES_BY_UNLISTED_TEACHERS_SQL),
+                 ("cviceni_bez_cvicich", EXERCISES_BY_UNLISTED_TEACHERS_SQL),
+                 ("seminare_bez_seminaricich", SEMINARS_BY_UNLISTED_TEACHERS_SQL))
+)
+
+STREAMING_DEPARTMENT_EVENT_COUNTS_SQL = f"""SELECT department, year, event_type, count(*) AS events
+FROM ({MERGE_TIMETABLE_REFETCH_SQL}) AS cur
+WHERE cancelled IS DISTINCT FROM 'A'
+GROUP BY department, year, event_type"""
+
+
+# ------------------------------------------------------------ revisions and records
+
+def _set_sql(col: str) -> str:
+    return (f"array_to_string(list_sort(list_distinct(list_filter(coalesce({col}, []::BIGINT[]), "
+            f"lambda v: v IS NOT NULL))), ',')")
+
+
+_REVISION_VALUES = f"""values_ AS (
+  SELECT department, code, year, TRY_CAST(year AS BIGINT) AS y, title AS v_title,
+         {_set_sql('guarantor_ids')} AS v_guarantor_ids, {_set_sql('lecture_ids')} AS v_lecture_ids,
+         {_set_sql('exercise_ids')} AS v_exercise_ids, {_set_sql('seminar_ids')} AS v_seminar_ids,
+         CAST({int_text('lecture_load')} AS VARCHAR) AS v_lecture_load,
+         CAST({int_text('exercise_load')} AS VARCHAR) AS v_exercise_load,
+         CAST({int_text('seminar_load')} AS VARCHAR) AS v_seminar_load
+  FROM syllabus WHERE regexp_matches(year, '^[+-]?[0-9]+$')
+)"""
+
+_REVISION_FIELDS = ("title", "guarantor_ids", "lecture_ids", "exercise_ids", "seminar_ids",
+                    "lecture_load", "exercise_load", "seminar_load")
+
+YEAR_ON_YEAR_REVISIONS_SQL = f"""WITH {SYLLABUS_CTE.strip()}, {_REVISION_VALUES},
+years AS (SELECT DISTINCT y, year FROM values_),
+pairs AS (SELECT a.y AS y0, a.year AS from_year, b.year AS to_year FROM years a JOIN years b ON b.y = a.y + 1),
+old AS (SELECT v.*, p.from_year, p.to_year FROM values_ v JOIN pairs p ON v.y = p.y0),
+new AS (SELECT v.*, p.from_year, p.to_year FROM values_ v JOIN pairs p ON v.y = p.y0 + 1)
+{" UNION ALL ".join(
+    f"SELECT o.department, o.code, o.from_year, o.to_year, '{f}' AS field, o.v_{f} AS old_value, n.v_{f} AS new_value "
+    f"FROM old o JOIN new n ON n.department = o.department AND n.code = o.code AND n.from_year = o.from_year "
+    f"WHERE o.v_{f} IS DISTINCT FROM n.v_{f}"
+    for f in _REVISION_FIELDS)}
+UNION ALL
+SELECT n.department, n.code, n.from_year, n.to_year, 'added', NULL, NULL FROM new n
+WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.department = n.department AND o.code = n.code
+                  AND o.from_year = n.from_year)
+UNION ALL
+SELECT o.department, o.code, o.from_year, o.to_year, 'removed', NULL, NULL FROM old o
+WHERE NOT EXISTS (SELECT 1 FROM new n WHERE n.department = o.department AND n.code = o.code
+                  AND n.from_year = o.from_year)"""
+
+
+def _latest_catalogue_cte() -> str:
+    order = _CATALOGUE_TIE_ORDER.replace("fetched_at NULLS FIRST", "fetched_at DESC NULLS LAST", 1)
+    return f"""latest_raw AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY department, code, year ORDER BY {order}) AS rn FROM catalogue
+    WHERE department IS NOT NULL AND code IS NOT NULL AND year IS NOT NULL) WHERE rn = 1
+)"""
+
+
+def _staffing(src: str, name: str) -> str:
+    return f"""{name} AS (
+  SELECT department, code, year,
+         {_set_sql(id_list('guarantor_ids'))} AS guarantor_ids, {_set_sql(id_list('lecture_ids'))} AS lecture_ids,
+         {_set_sql(id_list('exercise_ids'))} AS exercise_ids, {_set_sql(id_list('seminar_ids'))} AS seminar_ids,
+         CAST({int_text('lecture_load')} AS VARCHAR) AS lecture_load,
+         CAST({int_text('exercise_load')} AS VARCHAR) AS exercise_load,
+         CAST({int_text('seminar_load')} AS VARCHAR) AS seminar_load,
+         lecture_unit, exercise_unit, seminar_unit
+  FROM {src}
+)"""
+
+
+_STAFFING_FIELDS = ("guarantor_ids", "lecture_ids", "exercise_ids", "seminar_ids", "lecture_load",
+                    "exercise_load", "seminar_load", "lecture_unit", "exercise_unit", "seminar_unit")
+
+ACCREDITATION_COMPARISON_SQL = f"""WITH {SYLLABUS_CTE.strip()}, {_latest_catalogue_cte()},
+{_staffing('syllabus_raw', 'record_')}, {_staffing('latest_raw', 'current_')}
+{" UNION ALL ".join(
+    f"SELECT r.department, r.code, r.year, '{f}' AS field, r.{f} AS record_value, c.{f} AS current_value "
+    f"FROM record_ r JOIN current_ c ON c.department = r.department AND c.code = r.code AND c.year = r.year "
+    f"WHERE r.{f} IS DISTINCT FROM c.{f}"
+    for f in _STAFFING_FIELDS)}
+UNION ALL
+SELECT c.department, c.code, c.year, 'no_record', NULL, NULL FROM current_ c
+WHERE NOT EXISTS (SELECT 1 FROM record_ r WHERE r.department = c.department AND r.code = c.code
+                  AND r.year = c.year)"""
