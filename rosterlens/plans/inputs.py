@@ -123,17 +123,14 @@ class AuditInputs:
     def scheduled(self) -> DataFrame:
         """Scheduled sets per subject and role type.
 
-        In a shared audit they are aggregated from the kept distinct
-        assignments (a teacherless event keeps its null-teacher row), so the
-        timetable's id text is scanned and parsed once for all checks.
+        Aggregated from the distinct role assignments (a teacherless event
+        keeps its null-teacher row, so every subject and type is present),
+        so the rules that need both share one scan and parse of the
+        timetable's id text.
         """
-        if self._persist:
-            return self._keep("scheduled", lambda: self.unlisted.groupBy(*SUBJECT_KEY, "event_type").agg(
-                F.array_sort(F.collect_set("teacher_id")).alias("scheduled_ids")
-            ))
-        return self._keep(
-            "scheduled", lambda: scheduled_sets(self.timetable, [r.event_type for r in ROLES])
-        )
+        return self._keep("scheduled", lambda: self.unlisted.groupBy(*SUBJECT_KEY, "event_type").agg(
+            F.array_sort(F.collect_set("teacher_id")).alias("scheduled_ids")
+        ))
 
     @property
     def names(self) -> DataFrame:
