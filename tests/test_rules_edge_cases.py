@@ -131,3 +131,21 @@ def test_role_conflict_needs_non_empty_equal_names(spark):
     empty = subject(code="E", lecture_names="", seminar_names="", lecture_load="1", seminar_load="1")
     i = _inputs(spark, [same, empty], [event(), event(code="E")])
     assert _codes(R.role_conflict(i.active)) == ["ALG"]
+
+
+def test_clean_and_flagged_keys_partition_the_subject_keys(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from rosterlens.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/odd")
+    i = AuditInputs(t.catalogue, t.timetable, t.teacher_codebook)
+    keys = t.catalogue.select("department", "code", "year").distinct()
+    clean = A.clean_subjects(i).select("department", "code", "year")
+    flagged = (A.findings_table(i, A.DEFAULT_CLEAN_RULES).select("department", "code", "year").distinct()
+               .join(keys, ["department", "code", "year"], "left_semi"))
+    assert clean.join(flagged, ["department", "code", "year"], "left_semi").count() == 0
+    both = clean.unionByName(flagged)
+    assert both.count() == keys.count()
+    assert both.exceptAll(keys).count() == 0 and keys.exceptAll(both).count() == 0
+    assert clean.filter(F.col("code").isNull()).count() == 0
