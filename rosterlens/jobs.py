@@ -533,12 +533,19 @@ def _stream_folders(spark: SparkSession, output: str | None, purpose: str) -> tu
 
 def streaming_timetable_upsert(spark: SparkSession, folder: str, output: str | None = None,
                                file_glob: str = "timetable.parquet") -> DataFrame:
-    """Run the upsert stream over the fetched timetable files until caught up; the current table."""
+    """Run the upsert stream over the fetched timetable files until caught up.
+
+    Returns the current timetable, written as a snapshot table below the
+    output folder after the stream has caught up.
+    """
+    import uuid
+
     from rosterlens.streaming import timetable as S
 
     table, checkpoint = _stream_folders(spark, output, "timetable-stream")
     S.start_upsert(S.read_timetable_stream(spark, folder, file_glob), table, checkpoint).awaitTermination()
-    return S.current_timetable(spark, table)
+    snapshot = f"{table.rsplit('/', 1)[0]}/current/{uuid.uuid4().hex[:12]}"
+    return S.snapshot_current(spark, table, snapshot)
 
 
 def streaming_unlisted_teacher_alerts(spark: SparkSession, folder: str, output: str | None = None,

@@ -80,6 +80,16 @@ def current_timetable(spark: SparkSession, table: str) -> DataFrame:
     return latest_timetable(versions)
 
 
+def snapshot_current(spark: SparkSession, table: str, snapshot: str) -> DataFrame:
+    """Write the current timetable (one row per event) as a table of its own and return it.
+
+    ``snapshot`` must be a new folder; the versions the stream wrote stay
+    as they are, so a later run can snapshot again after more batches.
+    """
+    current_timetable(spark, table).write.mode("errorifexists").parquet(snapshot)
+    return spark.read.schema(TIMETABLE).parquet(snapshot)
+
+
 # --------------------------------------------------------------------- alerts
 
 ALERT_COLUMNS = ["report", *UNLISTED_KEY, "syllabus_department", "teacher_name"]
