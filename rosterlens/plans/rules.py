@@ -284,7 +284,7 @@ def _weekly_teaching():
 
 
 def fired_active_rules(active: DataFrame) -> DataFrame:
-    """Rules R1-R7 evaluated together: one row per (active row, rule it trips).
+    """The seven active-row rules evaluated together: one row per (active row, rule it trips).
 
     Columns: report, department, code, year, role, teacher_ids (the
     offending guarantors of the two guarantor rules, else null).  The input
@@ -324,7 +324,7 @@ def stacked_roles(syllabus: DataFrame) -> DataFrame:
 
 
 def unscheduled_all_roles(syllabus: DataFrame, scheduled: DataFrame) -> DataFrame:
-    """R8-R10 together: one row per roster element missing from its role's scheduled set."""
+    """The three unscheduled-roster rules together: one row per roster element missing from its scheduled set."""
     joined = stacked_roles(syllabus).join(scheduled, [*SUBJECT_KEY, "event_type"])
     members = joined.select("report", *SUBJECT_KEY, "role", "scheduled_ids", F.explode("ids").alias("teacher_id"))
     return members.filter(F.col("teacher_id").isNotNull() & ~contains("scheduled_ids", "teacher_id")).select(
@@ -333,7 +333,7 @@ def unscheduled_all_roles(syllabus: DataFrame, scheduled: DataFrame) -> DataFram
 
 
 def unlisted_all_roles(distinct_assignments: DataFrame, syllabus: DataFrame) -> DataFrame:
-    """R11-R13 together: offending distinct assignments of the three types, one syllabus join."""
+    """The three off-syllabus rules together: offending distinct assignments of all types, one syllabus join."""
     syl = syllabus.select(
         F.col("department").alias("syllabus_department"), F.col("code").alias("__syllabus_code"),
         F.col("year").alias("__syllabus_year"), *[r.ids for r in ROLES],
