@@ -1,4 +1,7 @@
-"""Build small typed frames for tests: unspecified columns are null."""
+"""Build small typed frames for tests: unspecified columns are null.
+
+All departments, codes, teachers and names here are made up for the tests.
+"""
 
 from __future__ import annotations
 

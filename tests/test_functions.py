@@ -17,6 +17,7 @@ def _parse(spark, texts):
 
 
 def test_id_text_parsing_edge_cases(spark):
+    # Made-up id texts with junk tokens, tabs, trailing commas and overflows.
     texts = ["11, 12", "11,x", "x", "", None, "\t11, 12 ", "11,", "1.5", "99999999999999999999", "+7, -3"]
     assert _parse(spark, texts) == [
         [11, 12], [11, None], None, None, None, [11, 12], [11, None], None, None, [7, -3],

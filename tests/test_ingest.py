@@ -17,6 +17,7 @@ SCHEMA = T.StructType([
 
 
 def test_round_trip_keeps_empty_null_zeros_and_separators(spark, scratch):
+    # Made-up feed rows with separators, quotes and a line break inside fields.
     rows = [(1, "007", ""), (2, " x ", None), (3, "A;B", 'say "hi"\nnext line'), (None, "", "ř")]
     df = spark.createDataFrame(rows, SCHEMA)
     write_feed_csv(df.repartition(2), f"{scratch}/feed")
@@ -27,6 +28,7 @@ def test_round_trip_keeps_empty_null_zeros_and_separators(spark, scratch):
 def test_header_mismatch_between_files_fails(spark, scratch):
     folder = scratch.replace("file:", "", 1)
     os.makedirs(folder)
+    # Two made-up exports whose headers disagree in column order.
     open(f"{folder}/a.csv", "w").write('id;code;note\n1;"a";"b"\n')
     open(f"{folder}/b.csv", "w").write('code;id;note\n"a";1;"b"\n')
     with pytest.raises(Exception):

@@ -73,6 +73,7 @@ def test_unknown_rule_fails_before_writing(spark, scratch):
 def test_resume_keeps_complete_reports_and_rewrites_the_rest(spark, scratch):
     i = AuditInputs(catalogue(spark, subject()), timetable(spark, event()), codebook(spark))
     A.run_audit(i, scratch, "csv", rules=A.REPORTS[:3])
+    # A made-up partial report, as an interrupted writer would leave it.
     os.makedirs(_local(f"{scratch}/{A.REPORTS[3]}"))
     open(_local(f"{scratch}/{A.REPORTS[3]}/part-00000.csv"), "w").write("department;co")
     first = A.run_audit(i, scratch, "csv", resume=True)
