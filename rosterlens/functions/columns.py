@@ -10,14 +10,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters that count as white space when a token is stripped: ASCII
-# controls and space, the separator controls 0x1C-0x1F, next line, the
-# non-breaking spaces and the Unicode space separators.
-WHITE_SPACE_CLASS = (
-    r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
-    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+# Characters that count as white space when a token is stripped, as code point
+# ranges: ASCII tab to carriage return and space, the separator controls
+# 0x1C-0x1F, next line, the non-breaking spaces and the Unicode space separators.
+WHITE_SPACE_RANGES = (
+    (0x09, 0x0D), (0x20, 0x20), (0x1C, 0x1F), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
+    (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F), (0x3000, 0x3000),
 )
+WHITE_SPACE_CHARS = "".join(chr(c) for a, b in WHITE_SPACE_RANGES for c in range(a, b + 1))
+WHITE_SPACE_CLASS = "[" + "".join(
+    f"\\x{{{a:X}}}" if a == b else f"\\x{{{a:X}}}-\\x{{{b:X}}}" for a, b in WHITE_SPACE_RANGES
+) + "]"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+_DIGITS_AND_SIGNS = "0123456789+-"
 
 
 def _col(c: Column | str) -> Column:
@@ -26,13 +31,20 @@ def _col(c: Column | str) -> Column:
 
 def strip_white_space(c: Column | str) -> Column:
     """Remove leading and trailing white space, tabs and non-breaking spaces included."""
-    return F.regexp_replace(_col(c), f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def parse_int_text(c: Column | str) -> Column:
-    """Read one text value as a 64-bit integer; anything else (or an overflow) is null."""
+    """Read one text value as a 64-bit integer; anything else (or an overflow) is null.
+
+    The token is trimmed of white space, must then consist of digits and
+    signs only (Spark's own cast would also drop other control characters),
+    and is cast leniently, so a misplaced sign or an overflow gives null.
+    No regular expression is evaluated.
+    """
     s = strip_white_space(c)
-    return F.when(s.rlike(INTEGER_PATTERN), s.try_cast("bigint"))
+    only_digits = F.length(F.translate(s, _DIGITS_AND_SIGNS, "")) == 0
+    return F.when(only_digits, s.try_cast("bigint"))
 
 
 def parse_id_text(c: Column | str) -> Column:

@@ -24,6 +24,13 @@ def test_id_text_parsing_edge_cases(spark):
     ]
 
 
+def test_control_characters_and_misplaced_signs_are_not_integers(spark):
+    # Made-up tokens: a start-of-heading control, an escape, a sign in the middle, a lone sign.
+    assert _parse(spark, ["\x017", "7\x1b, 8", "1-2", "+", "\u00a0-5\u2003"]) == [
+        None, [None, 8], None, None, [-5],
+    ]
+
+
 def test_ids_differing_only_in_spacing_parse_equal(spark):
     assert len({tuple(x) for x in _parse(spark, ["11,12", " 11 ,\t12", "11, 12"])}) == 1
 
