@@ -35,3 +35,28 @@ def test_timetable_side_of_active_rows_reads_only_the_key(spark, data_dir):
 def test_event_type_filter_reaches_the_scan(spark, data_dir):
     plan = _plan(jobs.lectures_by_unlisted_teachers(spark, f"{data_dir}/sf0.001"))
     assert "EqualTo(event_type,Př)" in plan
+
+
+def test_rule_filter_is_evaluated_at_the_catalogue_scan(spark, data_dir):
+    import json
+
+    df = jobs.missing_lecturer(spark, f"{data_dir}/sf0.001")
+    nodes = json.loads(df._jdf.queryExecution().optimizedPlan().toJSON())
+    kinds = [n["class"].rsplit(".", 1)[-1] for n in nodes]
+    scans = [i for i, n in enumerate(nodes) if kinds[i] == "LogicalRelation" and "lecture_load" in json.dumps(n)]
+    assert scans
+    for i in scans:
+        assert kinds[i - 1] == "Filter" and "lecture_load" in json.dumps(nodes[i - 1])
+        assert "Aggregate" in kinds[:i - 1]
+
+
+def test_shared_audit_inputs_parse_the_timetable_once(spark, data_dir):
+    from rosterlens.plans import audit as A
+    from rosterlens.plans.inputs import AuditInputs
+    from rosterlens.sources.tables import Tables
+
+    t = Tables(spark, f"{data_dir}/sf0.001")
+    plan = _plan(A.report_rows(AuditInputs(t.catalogue, t.timetable, t.teacher_codebook)))
+    timetable_id_scans = [line for line in plan.split("\n")
+                          if "FileScan parquet" in line and "timetable" in line and "teacher_ids" in line]
+    assert len(timetable_id_scans) == 1
