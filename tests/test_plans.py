@@ -51,12 +51,15 @@ def test_rule_filter_is_evaluated_at_the_catalogue_scan(spark, data_dir):
 
 
 def test_shared_audit_inputs_parse_the_timetable_once(spark, data_dir):
-    from rosterlens.plans import audit as A
     from rosterlens.plans.inputs import AuditInputs
     from rosterlens.sources.tables import Tables
 
     t = Tables(spark, f"{data_dir}/sf0.001")
-    plan = _plan(A.report_rows(AuditInputs(t.catalogue, t.timetable, t.teacher_codebook)))
-    timetable_id_scans = [line for line in plan.split("\n")
-                          if "FileScan parquet" in line and "timetable" in line and "teacher_ids" in line]
-    assert len(timetable_id_scans) == 1
+    inputs = AuditInputs(t.catalogue, t.timetable, t.teacher_codebook, persist=True)
+    try:
+        inputs.materialise()
+        plan = _plan(inputs.scheduled)
+        assert "InMemoryTableScan" in plan
+        assert "teacher_ids" not in plan.split("InMemoryTableScan", 1)[0]
+    finally:
+        inputs.release()
