@@ -82,3 +82,35 @@ def test_resume_keeps_complete_reports_and_rewrites_the_rest(spark, scratch):
     assert not any(r["rewritten"] for r in again)
     visible = sorted(n for n in os.listdir(_local(scratch)) if not n.startswith("_"))
     assert visible == sorted(A.REPORTS)
+
+
+def test_reader_handles_shared_strings_reordered_headers_and_extra_sheets(spark, scratch):
+    import zipfile
+
+    main = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    rel = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
+    pkg = "http://schemas.openxmlformats.org/package/2006/relationships"
+    folder = scratch.replace("file:", "", 1)
+    os.makedirs(folder)
+    # A made-up export: shared strings, header columns out of order, an empty cell, a junk sheet.
+    strings = ["code", "department", "ALG", "KX", "GEO", "junk"]
+    sst = "".join(f"<si><t>{s}</t></si>" for s in strings)
+    sheet1 = (f'<worksheet xmlns="{main}"><sheetData>'
+              '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c></row>'
+              '<row r="2"><c r="A2" t="s"><v>2</v></c><c r="B2" t="s"><v>3</v></c></row>'
+              '<row r="3"><c r="A3" t="s"><v>4</v></c></row>'
+              '</sheetData></worksheet>')
+    sheet2 = f'<worksheet xmlns="{main}"><sheetData><row r="1"><c r="A1" t="s"><v>5</v></c></row></sheetData></worksheet>'
+    with zipfile.ZipFile(f"{folder}/export.xlsx", "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook xmlns="{main}" xmlns:r="{rel}"><sheets>'
+                   '<sheet name="Data" sheetId="1" r:id="rId7"/><sheet name="Junk" sheetId="2" r:id="rId8"/>'
+                   '</sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels", f'<Relationships xmlns="{pkg}">'
+                   f'<Relationship Id="rId8" Type="{rel}/worksheet" Target="worksheets/sheet2.xml"/>'
+                   f'<Relationship Id="rId7" Type="{rel}/worksheet" Target="/xl/worksheets/sheet1.xml"/>'
+                   '</Relationships>')
+        z.writestr("xl/sharedStrings.xml", f'<sst xmlns="{main}">{sst}</sst>')
+        z.writestr("xl/worksheets/sheet1.xml", sheet1)
+        z.writestr("xl/worksheets/sheet2.xml", sheet2)
+    rows = read_workbooks(spark, scratch, ["department", "code", "title"]).collect()
+    assert sorted((tuple(r) for r in rows), key=lambda t: t[1]) == [("KX", "ALG", None), (None, "GEO", None)]
