@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -97,11 +96,6 @@ def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     )
 
 
-def empty_like(df: DataFrame, schema: T.StructType | None = None) -> DataFrame:
-    """An empty frame with the schema of ``df`` (or ``schema``)."""
-    return df.sparkSession.createDataFrame([], schema or df.schema)
-
-
 def field_changes(old: DataFrame, new: DataFrame, keys: Sequence[str], fields: Sequence[str],
                   old_name: str = "old_value", new_name: str = "new_value") -> DataFrame:
     """Per key present in both frames, one row per field whose text value differs (null equals null).

@@ -22,10 +22,7 @@ from rosterlens.reports.writers import ReportWriter, normalise_format
 from rosterlens.schemas import (
     GUARANTOR_NOT_LECTURING,
     GUARANTOR_NOT_TEACHING,
-    NO_GUARANTOR,
     REPORTS,
-    ROLES,
-    SEVERAL_GUARANTORS,
     SUBJECT_KEY,
     UNLISTED_REPORTS,
 )
@@ -39,14 +36,6 @@ RESTART_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("rewritten", T.BooleanType()),
 ])
-FINDINGS_SCHEMA = T.StructType([
-    T.StructField("rule", T.StringType()),
-    T.StructField("department", T.StringType()),
-    T.StructField("code", T.StringType()),
-    T.StructField("year", T.StringType()),
-    T.StructField("role", T.StringType()),
-    T.StructField("teacher_id", T.LongType()),
-])
 DEFAULT_CLEAN_RULES = tuple(r for r in REPORTS if r not in (GUARANTOR_NOT_TEACHING, GUARANTOR_NOT_LECTURING))
 
 

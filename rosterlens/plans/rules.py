@@ -17,7 +17,6 @@ from rosterlens.plans.inputs import AuditInputs, assignments
 from rosterlens.schemas import (
     LECTURE,
     NO_GUARANTOR,
-    ROLE_BY_NAME,
     ROLES,
     SEVERAL_GUARANTORS,
     GUARANTOR_NOT_LECTURING,
@@ -270,10 +269,6 @@ def rule_report(inputs: AuditInputs, report: str, include_unscheduled: bool = Fa
     raise ValueError(f"unknown report {report!r}")
 
 
-def role_named(name: str) -> Role:
-    return ROLE_BY_NAME[name]
-
-
 # ------------------------------------------------------- all rules in one pass
 
 def _weekly_teaching():
