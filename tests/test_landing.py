@@ -76,3 +76,24 @@ def test_partition_counts_sum_to_the_input(spark, data_dir, scratch):
     sums = {r[0]: r[1] for r in counts.groupBy("table_name").agg(F.sum("rows")).collect()}
     assert sums == {"catalogue": t.catalogue.count(), "timetable": t.timetable.count()}
     assert os.path.isdir(scratch.replace("file:", "", 1) + "/timetable")
+
+
+def test_batches_conform_to_the_base_types(spark):
+    from pyspark.sql import types as T
+
+    base = spark.createDataFrame([(1, "a", 2.5)], "id bigint, name string, share double")
+    # A made-up text batch as a delimited feed delivers it: empty numbers, a junk number, a missing column.
+    batch = spark.createDataFrame([("2", "b"), ("", ""), ("x", None)], "id string, name string")
+    assert G.mismatched_columns(base.schema, batch.schema) == {"bigint": ["id"]}
+    out = G.conform_append(base, batch).collect()
+    assert [tuple(r) for r in out] == [(1, "a", 2.5), (2, "b", None), (None, "", None), (None, None, None)]
+    assert isinstance(G.conform_append(base, batch).schema["id"].dataType, T.LongType)
+    assert [r["name"] for r in G.null_out(batch, ["name"]).collect()] == ["b", None, None]
+
+
+def test_scalar_to_list_and_dated_events(spark):
+    from rosterlens.functions import dated, scalar_to_list
+
+    df = spark.createDataFrame([(7, "2.10.2024"), (None, ""), (8, None)], "v bigint, d string")
+    got = df.select(scalar_to_list("v").alias("l"), dated("d").alias("x")).collect()
+    assert [(r["l"], r["x"]) for r in got] == [([7], True), (None, False), ([8], False)]
