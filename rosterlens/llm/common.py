@@ -36,6 +36,30 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def components(links: DataFrame, purpose: str) -> DataFrame:
+    """Label the nodes of ``links`` (src, dst: bigint) with one node of their connected set.
+
+    Every round maps a node to the smallest of itself and its neighbours, and
+    carries the links over to the mapped nodes; links within one node vanish.
+    The rounds' maps are small written tables, chained at the end.
+    """
+    maps = []
+    edges = links.select("src", "dst").filter("src != dst")
+    while True:
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("to"))
+        maps.append(written(least.withColumnRenamed("src", "node"), purpose))
+        start, end = maps[-1].toDF("src", "a"), maps[-1].toDF("dst", "b")
+        edges = edges.join(start, "src").join(end, "dst").filter("a != b").select(F.col("a").alias("src"), F.col("b").alias("dst"))
+        edges = written(edges.distinct(), purpose)
+        if edges.isEmpty():
+            break
+    labels = maps[0].withColumnRenamed("to", "label")
+    for later in maps[1:]:
+        labels = labels.join(later.toDF("label", "next"), "label", "left").select("node", F.coalesce("next", "label").alias("label"))
+    return labels if len(maps) == 1 else written(labels, purpose)
+
+
 def worker_cache(name: str) -> dict:
     """A dictionary that lives as long as the Python worker, across its tasks.
 

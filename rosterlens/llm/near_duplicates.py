@@ -25,9 +25,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import key_bitmap, marked_in_bitmap, written
+from rosterlens.llm.common import components, key_bitmap, marked_in_bitmap, written
 from rosterlens.llm.setsketch import REGISTERS, registers, shingle_sets, similarity
-from rosterlens.plans.analytics import connected_components
 
 #: Links need at least this share of common shingles, in percent of the union.
 PERCENT = 75
@@ -128,7 +127,7 @@ def _candidate_pairs(reps: DataFrame) -> DataFrame:
 
 
 def _labelled(keys: DataFrame, links: DataFrame, name: str) -> DataFrame:
-    labels = connected_components(links).select(F.col("node").alias("key"), F.col("label").alias(name))
+    labels = components(links, "near-groups").select(F.col("node").alias("key"), F.col("label").alias(name))
     return keys.join(labels, "key", "left").withColumn(name, F.coalesce(name, "key"))
 
 
@@ -182,7 +181,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                     "near-links")
     links = links.unionByName(written(_remaining_links(pairs, links, sets), "near-links"))
 
-    labels = connected_components(links).select(F.col("node").alias("text_key"), F.col("label").alias("group_key"))
+    labels = components(links, "near-groups").select(F.col("node").alias("text_key"), F.col("label").alias("group_key"))
     rows = sketches.drop("registers").join(labels, "text_key", "left")
     rows = rows.withColumn("group_key", F.when(F.col("n_shingles") > 0, F.coalesce("group_key", "text_key")))
     first = rows.filter("group_key is not null").groupBy("group_key").agg(F.min("doc_id").alias("first_id"))
