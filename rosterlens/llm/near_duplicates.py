@@ -155,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     Returns one row per row of ``docs``: ``doc_id``, ``n_shingles``,
     ``component_id`` (the smallest doc_id of the group), ``kept`` (whether this
     is that document) and ``group_key`` (names the group; null where there is
-    nothing to compare).
+    nothing to compare) and ``text_key`` (a hash of the text).
 
     A null or wordless text has no shingles and stands alone. Repeated rows
     keep a row each and fall into one group. Null doc_ids are passed over when
@@ -188,9 +188,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     rows = rows.join(first, "group_key", "left")
     component = F.when(F.col("group_key").isNull(), F.col("doc_id")).otherwise(F.col("first_id"))
     return rows.select("doc_id", "n_shingles", component.alias("component_id"),
-                       F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key")
+                       F.col("doc_id").eqNullSafe(component).alias("kept"), "group_key", "text_key")
+
+
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """Keep one row of ``docs`` for each group of near duplicates: that of the smallest doc_id.
+
+    Rows without words have nothing to compare and all stay. Columns are those
+    of ``docs``.
+    """
+    groups = near_duplicate_groups(docs).filter("n_shingles > 0")
+    chosen = groups.groupBy("group_key").agg(F.min(F.struct("doc_id", "text_key")).alias("first")).select(
+        F.col("first.doc_id").alias("__id"), F.col("first.text_key").alias("__key"))
+    keyed = docs.withColumn("__text_key", F.xxhash64("text"))
+    same = [F.col("__text_key") == F.col("__key"), F.col("doc_id").eqNullSafe(F.col("__id"))]
+    first = keyed.join(chosen, same, "left_semi").dropDuplicates(["__text_key", "doc_id"]).drop("__text_key")
+    return first.unionByName(docs.filter(~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups of all documents in a table folder."""
-    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet")).drop("group_key")
+    return near_duplicate_groups(spark.read.parquet(f"{folder}/documents.parquet")).drop("group_key", "text_key")
