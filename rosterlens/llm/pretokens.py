@@ -19,7 +19,7 @@ _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPLIT = regex.compile(PATTERN.replace(r"[^\s", f"[^{_SPACE}").replace(r"\s+", f"[{_SPACE}]+").replace(r"\S", f"[^{_SPACE}]"))
 _CUT = re.compile(r" (?=\S)")
 #: Entries of a worker's cache; a full cache starts anew, which costs time only.
-CACHE = 800_000
+CACHE = 150_000
 
 
 def pieces(text: str) -> list[str]:
