@@ -74,7 +74,8 @@ def boundaries(sizes: DataFrame, shards: int = SHARDS) -> list[int]:
                 elif low < key < high:
                     high, over = key, below[key]
             error, best = min((wanted - under, low), (over - wanted, high))
-            near = GROUP_TOLERANCE if high - low <= group else TOLERANCE
+            whole = high - low == group and low % group == 0  # one group of equal texts lies between
+            near = GROUP_TOLERANCE if whole else TOLERANCE
             if error <= near * share or high - low <= 1:
                 found[k] = best
                 del open_ends[k]
