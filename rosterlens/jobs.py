@@ -532,7 +532,7 @@ def _stream_folders(spark: SparkSession, output: str | None, purpose: str) -> tu
 
 
 def streaming_timetable_upsert(spark: SparkSession, folder: str, output: str | None = None,
-                               file_glob: str = "timetable.parquet") -> DataFrame:
+                               table_name: str = "timetable.parquet") -> DataFrame:
     """Run the upsert stream over the fetched timetable files until caught up.
 
     Returns the current timetable, written as a snapshot table below the
@@ -543,31 +543,31 @@ def streaming_timetable_upsert(spark: SparkSession, folder: str, output: str | N
     from rosterlens.streaming import timetable as S
 
     table, checkpoint = _stream_folders(spark, output, "timetable-stream")
-    S.start_upsert(S.read_timetable_stream(spark, folder, file_glob), table, checkpoint).awaitTermination()
+    S.start_upsert(S.read_timetable_stream(spark, f"{folder}/{table_name}"), table, checkpoint).awaitTermination()
     snapshot = f"{table.rsplit('/', 1)[0]}/current/{uuid.uuid4().hex[:12]}"
     return S.snapshot_current(spark, table, snapshot)
 
 
 def streaming_unlisted_teacher_alerts(spark: SparkSession, folder: str, output: str | None = None,
-                                      file_glob: str = "timetable.parquet") -> DataFrame:
+                                      table_name: str = "timetable.parquet") -> DataFrame:
     """Run the alert stream until caught up; the alert table."""
     from rosterlens.streaming import timetable as S
 
     t = Tables(spark, folder)
     table, checkpoint = _stream_folders(spark, output, "alert-stream")
-    alerts = S.unlisted_alerts(S.read_timetable_stream(spark, folder, file_glob), _syllabus(t.catalogue),
+    alerts = S.unlisted_alerts(S.read_timetable_stream(spark, f"{folder}/{table_name}"), _syllabus(t.catalogue),
                                t.teacher_codebook)
     S.start_unlisted_alerts(alerts, table, checkpoint).awaitTermination()
     return spark.read.parquet(table).select(*S.ALERT_COLUMNS)
 
 
 def streaming_department_event_counts(spark: SparkSession, folder: str, output: str | None = None,
-                                      file_glob: str = "timetable.parquet") -> DataFrame:
+                                      table_name: str = "timetable.parquet") -> DataFrame:
     """Run the live-count stream until caught up; current counts per department, year and type."""
     from rosterlens.streaming import timetable as S
 
     table, checkpoint = _stream_folders(spark, output, "count-stream")
-    changes = S.department_count_changes(S.read_timetable_stream(spark, folder, file_glob))
+    changes = S.department_count_changes(S.read_timetable_stream(spark, f"{folder}/{table_name}"))
     S.start_department_counts(changes, table, checkpoint).awaitTermination()
     return S.department_event_counts(spark, table)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterlens.functions import quoted_names, subject_key, with_parsed_ids
@@ -127,19 +127,14 @@ def partition_counts(df: DataFrame, table_name: str) -> DataFrame:
 def land_partitioned(df: DataFrame, path: str) -> None:
     """Write a table partitioned by year and department, replacing only the partitions present.
 
-    Rows are clustered by the partition columns with a rebalance hint, so
-    each task writes few partition folders while adaptive execution splits a
-    hot department over several tasks; a null year or department forms its
-    own partition.
+    The table keeps all its columns as data. The folders are named by copies of
+    year and department with a letter before them, so that empty text and null
+    stay apart. Rows are clustered with a rebalance hint: each task writes few
+    folders while adaptive execution splits a hot department over several tasks.
     """
-    spark = df.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", "static")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (df.hint("rebalance", "year", "department").write.mode("overwrite")
-         .partitionBy("year", "department").parquet(path))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    parts = {f"{c}_part": F.concat(F.lit("v"), F.col(c)) for c in ("year", "department")}
+    (df.withColumns(parts).hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*parts).parquet(path))
 
 
 def mismatched_columns(base_schema, batch_schema) -> dict[str, list[str]]:
@@ -161,32 +156,49 @@ def null_out(df: DataFrame, columns) -> DataFrame:
     return df.withColumns({c: F.nullif(F.col(f"`{c}`"), F.lit("")) for c in columns})
 
 
+def _conformed(source, f) -> Column:
+    """A batch column as the base column ``f``; null where it can't be read."""
+    c = F.col(f"`{f.name}`")
+    if source == f.dataType:
+        return c
+    return (F.nullif(c, F.lit("")) if source.simpleString() == "string" else c).try_cast(f.dataType)
+
+
+def unreadable(base_schema, batch: DataFrame) -> Column:
+    """Whether a row of ``batch`` holds a value, other than empty text, that its base column can't take."""
+    have = {f.name: f.dataType for f in batch.schema.fields}
+    bad = F.lit(False)
+    for f in base_schema.fields:
+        if f.name in have and have[f.name] != f.dataType:
+            c = F.col(f"`{f.name}`")
+            bad = bad | (c.isNotNull() & (c.cast("string") != "") & _conformed(have[f.name], f).isNull())
+    return bad
+
+
 def conform_batch(base_schema, batch: DataFrame) -> DataFrame:
     """Shape a fetched batch like the base table before appending it.
 
-    Columns are matched by name.  Where the batch carries text for a numeric
-    base column, empty text becomes null and the value is cast leniently
-    (an unparsable value becomes null); other mismatched columns are cast to
-    the base type.  Columns the batch lacks are null.
+    Columns are matched by name; those that the batch lacks are null. Where
+    types differ, empty text becomes null and other values are cast. Nothing
+    is lost in silence: a column that the base lacks is an error, and so is a
+    value that can't be cast, when it is read. Take such rows out first with
+    :func:`unreadable` to keep them apart.
     """
-    from pyspark.sql import types as T
-
-    have = dict(batch.dtypes)
+    have = {f.name: f.dataType for f in batch.schema.fields}
+    unknown = sorted(set(have) - set(base_schema.names))
+    if unknown:
+        raise ValueError(f"the base table has no column {', '.join(unknown)}")
     cols = []
     for f in base_schema.fields:
         if f.name not in have:
             cols.append(F.lit(None).cast(f.dataType).alias(f.name))
             continue
-        c = F.col(f"`{f.name}`")
-        source = batch.schema[f.name].dataType
-        if source == f.dataType:
-            cols.append(c.alias(f.name))
-        elif isinstance(source, T.StringType) and isinstance(f.dataType, T.NumericType):
-            cols.append(F.nullif(c, F.lit("")).try_cast(f.dataType).alias(f.name))
-        elif isinstance(source, T.StringType):
-            cols.append(F.nullif(c, F.lit("")).try_cast(f.dataType).alias(f.name))
-        else:
-            cols.append(c.cast(f.dataType).alias(f.name))
+        value = _conformed(have[f.name], f)
+        if have[f.name] != f.dataType:
+            text = F.col(f"`{f.name}`").cast("string")
+            said = F.concat(F.lit(f"column {f.name} can't take the value "), text)
+            value = F.when((text != "") & value.isNull(), F.raise_error(said).cast(f.dataType)).otherwise(value)
+        cols.append(value.alias(f.name))
     return batch.select(*cols)
 
 

@@ -258,7 +258,10 @@ def write_workbooks(df: DataFrame, folder: str, prefix: str, group: str = "depar
     retried task rewrites the same file.
     """
     header = [f.name for f in df.schema.fields]
-    ordered = df.repartition(group).sortWithinPartitions(group)
+    # Whole numbers travel as text: beside a null, pandas would turn them into floats and lose digits.
+    whole = {i for i, f in enumerate(df.schema.fields) if isinstance(f.dataType, T.IntegralType) and f.name != group}
+    text = df.withColumns({header[i]: F.col(f"`{header[i]}`").cast("string") for i in whole}) if whole else df
+    ordered = text.repartition(group).sortWithinPartitions(group)
     out_schema = T.StructType([
         T.StructField(group, T.StringType()),
         T.StructField("rows", T.LongType()),
@@ -267,6 +270,10 @@ def write_workbooks(df: DataFrame, folder: str, prefix: str, group: str = "depar
     ])
     folder = folder.rstrip("/")
 
+    def cell(number: str | None) -> int | str | None:
+        """A number, or its text beyond the 2**53 that spreadsheets hold exactly."""
+        return number if number is None or abs(int(number)) > 2**53 else int(number)
+
     def write_partition(batches):
         import pandas as pd
         from pyspark import TaskContext
@@ -305,7 +312,9 @@ def write_workbooks(df: DataFrame, folder: str, prefix: str, group: str = "depar
                         stream = _open_output(f"{folder}/.{file_name}.{attempt}")
                         writer = WorkbookWriter(stream, header, sheet_rows)
                     chunk = pdf.iloc[start:i].astype(object).where(pdf.iloc[start:i].notna(), None)
-                    writer.write_rows(chunk.itertuples(index=False, name=None))
+                    writer.write_rows(
+                        [cell(v) if i in whole else v for i, v in enumerate(row)] for row in chunk.itertuples(index=False, name=None)
+                    )
                     start = i
         finish()
         yield pd.DataFrame(results, columns=[group, "rows", "sheets", "file"])

@@ -22,6 +22,9 @@ SHEET_DATA_ROWS = 1_048_575
 _MAIN_NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG_REL_NS = "http://schemas.openxmlformats.org/package/2006/relationships"
+# Signs that XML can't hold are written as _xHHHH_, and so is the underscore of text that looks like it.
+_ESCAPED = re.compile("_(?=x[0-9A-Fa-f]{4}_)")
+_ESCAPE = re.compile("_x([0-9A-Fa-f]{4})_")
 _XML_INVALID = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 
 
@@ -35,6 +38,10 @@ def column_letters(index: int) -> str:
     return out
 
 
+def _unescaped(text: str) -> str:
+    return _ESCAPE.sub(lambda code: chr(int(code[1], 16)), text)
+
+
 def _cell(ref: str, value) -> str:
     if value is None:
         return ""
@@ -42,7 +49,8 @@ def _cell(ref: str, value) -> str:
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
     if isinstance(value, (int, float)) and value == value:
         return f'<c r="{ref}"><v>{value}</v></c>'
-    text = _XML_INVALID.sub("", str(value))
+    text = _ESCAPED.sub("_x005F_", str(value))
+    text = _XML_INVALID.sub(lambda sign: f"_x{ord(sign[0]):04X}_", text)
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
 
 
@@ -160,7 +168,7 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
     if "xl/sharedStrings.xml" not in z.namelist():
         return []
     root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-    return ["".join(t.text or "" for t in si.iter(f"{{{_MAIN_NS}}}t")) for si in root]
+    return [_unescaped("".join(t.text or "" for t in si.iter(f"{{{_MAIN_NS}}}t"))) for si in root]
 
 
 def first_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
@@ -177,7 +185,7 @@ def first_sheet_rows(content: bytes) -> Iterator[list[str | None]]:
                 idx = _column_index(ref) if ref else pos
                 kind = c.get("t")
                 if kind == "inlineStr":
-                    value = "".join(t.text or "" for t in c.iter(f"{{{_MAIN_NS}}}t"))
+                    value = _unescaped("".join(t.text or "" for t in c.iter(f"{{{_MAIN_NS}}}t")))
                 else:
                     v = c.find(f"{{{_MAIN_NS}}}v")
                     value = None if v is None else v.text

@@ -32,15 +32,12 @@ from rosterlens.plans.rules import UNLISTED_KEY
 from rosterlens.schemas import ROLES, TIMETABLE
 
 
-def read_timetable_stream(spark: SparkSession, folder: str, file_glob: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Fetched timetable files of ``folder`` as a stream, in file order."""
+def read_timetable_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Fetched timetable files at ``path`` (a folder of part files or one file) as a stream, in file order."""
     reader = spark.readStream.schema(TIMETABLE)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(path)
 
 
 def _batch_writer(path: str):

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterlens import jobs
@@ -52,6 +52,12 @@ def test_landing_overwrites_only_partitions_present(spark, data_dir, scratch):
     _same(back.filter(~same_partition).select(*cat.columns), cat.filter(~same_partition))
 
 
+def test_landing_keeps_empty_and_null_departments_apart(spark, scratch):
+    rows = catalogue(spark, subject(department=""), subject(department=None), subject(department="KVP"))
+    G.land_partitioned(rows, f"{scratch}/landed")
+    _same(spark.read.parquet(f"{scratch}/landed").select(*rows.columns), rows)
+
+
 def test_quarantine_holds_rows_with_bad_tokens_unchanged(spark, data_dir, scratch):
     folder = f"{data_dir}/odd"
     counts = {(r[0], r[1]): r[2] for r in jobs.feed_quality_report(spark, folder, quarantine=scratch).collect()}
@@ -75,7 +81,8 @@ def test_partition_counts_sum_to_the_input(spark, data_dir, scratch):
     t = Tables(spark, f"{data_dir}/odd")
     sums = {r[0]: r[1] for r in counts.groupBy("table_name").agg(F.sum("rows")).collect()}
     assert sums == {"catalogue": t.catalogue.count(), "timetable": t.timetable.count()}
-    assert os.path.isdir(scratch.replace("file:", "", 1) + "/timetable")
+    for name in sums:
+        assert spark.read.parquet(f"{scratch}/{name}").count() == sums[name]
 
 
 def test_batches_conform_to_the_base_types(spark):
@@ -84,6 +91,12 @@ def test_batches_conform_to_the_base_types(spark):
     base = spark.createDataFrame([(1, "a", 2.5)], "id bigint, name string, share double")
     # A made-up text batch as a delimited feed delivers it: empty numbers, a junk number, a missing column.
     batch = spark.createDataFrame([("2", "b"), ("", ""), ("x", None)], "id string, name string")
+    with pytest.raises(Exception, match="column id can't take the value x"):
+        G.conform_append(base, batch).collect()
+    with pytest.raises(ValueError, match="no column room"):
+        G.conform_append(base, batch.withColumnRenamed("name", "room"))
+    assert [r["id"] for r in batch.filter(G.unreadable(base.schema, batch)).collect()] == ["x"]
+    batch = spark.createDataFrame([("2", "b"), ("", ""), (None, None)], "id string, name string")
     assert G.mismatched_columns(base.schema, batch.schema) == {"bigint": ["id"]}
     out = G.conform_append(base, batch).collect()
     assert [tuple(r) for r in out] == [(1, "a", 2.5), (2, "b", None), (None, "", None), (None, None, None)]

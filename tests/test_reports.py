@@ -9,7 +9,7 @@ import pytest
 
 from rosterlens.plans import audit as A
 from rosterlens.plans.inputs import AuditInputs
-from rosterlens.reports.writers import ReportWriter, normalise_format
+from rosterlens.reports.writers import ReportWriter, materialise_workbooks, normalise_format
 from rosterlens.sources.workbooks import read_workbooks
 from tests.rows import catalogue, codebook, event, subject, timetable
 
@@ -63,6 +63,15 @@ def test_workbooks_round_trip_and_split_sheets(spark, scratch):
     assert len(firsts) == 4
 
 
+def test_workbooks_keep_every_digit_and_sign(spark, scratch):
+    rows = [("K", 9007199254740993, "a\x01b"), ("K", None, "_x0041_"), ("K", 100041, None)]
+    df = spark.createDataFrame(rows, "department string, id bigint, note string")
+    materialise_workbooks(df, scratch, "ids").collect()
+    back = read_workbooks(spark, scratch, ["department", "id", "note"]).select("id", "note").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(
+        [("9007199254740993", "a\x01b"), (None, "_x0041_"), ("100041", None)], key=str)
+
+
 def test_unknown_rule_fails_before_writing(spark, scratch):
     i = AuditInputs(catalogue(spark, subject()), timetable(spark, event()), codebook(spark))
     with pytest.raises(ValueError):

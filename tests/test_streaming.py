@@ -7,6 +7,7 @@ import os
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from rosterlens import jobs
 from rosterlens.plans import landing as G
 from rosterlens.plans.inputs import syllabus
 from rosterlens.plans.rules import unlisted_teachers
@@ -66,3 +67,10 @@ def test_alerts_and_counts_survive_restart(spark, data_dir, scratch):
     counts = current.filter(F.coalesce(F.col("cancelled") != "A", F.lit(True))).groupBy(*S.COUNT_GROUP).agg(
         F.count(F.lit(1)).alias("events"))
     _same(S.department_event_counts(spark, f"{out}/n"), counts)
+
+
+def test_streams_read_tables_of_part_files(spark, data_dir, scratch):
+    rows = Tables(spark, f"{data_dir}/sf0.001").timetable
+    rows.repartition(3).write.parquet(f"{scratch}/in/timetable.parquet")
+    current = jobs.streaming_timetable_upsert(spark, f"{scratch}/in", output=f"{scratch}/out")
+    assert current.count() == rows.select("event_id").distinct().count()
