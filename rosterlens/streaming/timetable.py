@@ -37,7 +37,9 @@ def read_timetable_stream(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(TIMETABLE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    # as a pattern, since a stream takes a single file by a pattern only
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def _batch_writer(path: str):
