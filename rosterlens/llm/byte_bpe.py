@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import worker_cache
+from rosterlens.llm.common import thrifty, worker_cache
 from rosterlens.llm.pretokens import encoded_chunks, pieces
 
 #: Letters that stand for the 256 bytes; none has a meaning for sentencepiece.
@@ -109,7 +109,7 @@ def with_token_ids(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _encoder(shared.value)
-        for texts in batches:
+        for texts in thrifty(batches):
             yield pd.Series([own.encode(t or "") for t in texts], dtype=object)
 
     return docs.withColumn("token_ids", encode("text"))
@@ -122,7 +122,7 @@ def with_decoded(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         own = _encoder(shared.value)
-        for ids in batches:
+        for ids in thrifty(batches):
             yield pd.Series([own.decode(i or b"") for i in ids], dtype=object)
 
     return docs.withColumn("decoded", decode("token_ids"))

@@ -12,6 +12,7 @@ import types
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,18 @@ def worker_cache(name: str) -> dict:
     return holder.__dict__.setdefault(name, {})
 
 
+def thrifty(batches: Iterator) -> Iterator:
+    """The batches of a task, giving memory that Arrow holds unused back after each.
+
+    Python workers outlive their tasks; what they keep would count against the
+    executor while it runs other stages.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def key_bitmap(keys: DataFrame, key: str, bits: int = 26) -> DataFrame:
     """A bitmap of the low ``bits`` bits of a 64-bit key: at most 2**bits / 8 bytes in all.
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import components, key_bitmap, marked_in_bitmap, written
+from rosterlens.llm.common import components, key_bitmap, marked_in_bitmap, thrifty, written
 from rosterlens.llm.setsketch import REGISTERS, registers, shingle_sets, similarity
 
 #: Links need at least this share of common shingles, in percent of the union.
@@ -42,7 +42,7 @@ def _texts(column: pd.Series) -> list[bytes]:
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in thrifty(batches):
         for at in range(0, len(batch), 500):
             part = batch.iloc[at:at + 500]
             sets = shingle_sets(_texts(part["text"]))
@@ -53,7 +53,7 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in thrifty(batches):
         for at in range(0, len(batch), 500):
             part = batch.iloc[at:at + 500]
             sets = shingle_sets(_texts(part["text"]))
@@ -80,7 +80,7 @@ def _registers(column) -> np.ndarray:
 
 
 def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
+    for batch in thrifty(batches):
         if not len(batch):
             continue
         a = [np.frombuffer(s, np.uint64) for s in batch["shingles_a"]]
@@ -93,7 +93,7 @@ def _confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between the texts of one block and those of another, one for each other group."""
-    for batch in batches:
+    for batch in thrifty(batches):
         for some, others in zip(batch["some"], batch["others"], strict=True):
             keys = np.array([o["key"] for o in others])
             groups = np.array([o["component"] for o in others])

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import BLOCK_BYTES, byte_values, key_bitmap, marked_in_bitmap, mixed, powers, written
+from rosterlens.llm.common import BLOCK_BYTES, byte_values, key_bitmap, marked_in_bitmap, mixed, powers, thrifty, written
 
 #: Strings of this many bytes count as passages.
 LENGTH = 400
@@ -101,7 +101,7 @@ def chosen_suffixes(texts: list[bytes], length: int = LENGTH, slack: int = SLACK
 
 def _suffix_rows(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in thrifty(batches):
             for at in range(0, len(batch), 1000):
                 keys = batch["text_key"].to_numpy()[at:at + 1000]
                 out = chosen_suffixes(list(batch["bytes"][at:at + 1000]), length)
@@ -115,7 +115,7 @@ def _string_rows(length: int):
     """Both halves' fingerprints for each string that holds an open suffix."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in thrifty(batches):
             for key, data, spans in zip(batch["text_key"], batch["bytes"], batch["spans"], strict=True):
                 for at in range(0, len(spans), 2000):
                     some = [(s["start"], s["strings"]) for s in spans[at:at + 2000]]

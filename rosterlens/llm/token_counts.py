@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import worker_cache
+from rosterlens.llm.common import thrifty, worker_cache
 from rosterlens.llm.pretokens import encoded_chunks, pieces
 
 #: More tokens than this exceed the context of a document.
@@ -112,7 +112,7 @@ def with_token_count(docs: DataFrame, vocabulary: str) -> DataFrame:
         held = worker_cache("token-counts")
         if held.get("vocabulary") != vocabulary:
             held.update(vocabulary=vocabulary, merges=Merges(*shared.value))
-        for texts in batches:
+        for texts in thrifty(batches):
             yield pd.Series([held["merges"].count(t or "") for t in texts], dtype="int64")
 
     return docs.withColumn("n_tokens", count("text"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rosterlens.llm.byte_bpe import read_ranks, with_token_ids
-from rosterlens.llm.common import mixed, written
+from rosterlens.llm.common import mixed, thrifty, written
 from rosterlens.session import new_run_folder
 
 #: Tokens of a place, places of a shard, and the id that fills up short sequences (one past the vocabulary).
@@ -49,7 +49,7 @@ def places(number: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
 def _sequences(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         piece, number = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in thrifty(batches):
             out = []
             for doc_id, data in zip(batch["doc_id"], batch["token_ids"], strict=True):
                 ids = np.frombuffer(data, "<u4").astype("<u2")
@@ -74,7 +74,7 @@ def _write_shards(folder: str, length: int, shard_rows: int):
                 file.close()
                 store.move(attempt, name)
 
-        for batch in batches:
+        for batch in thrifty(batches):
             for own, rows in batch.groupby("shard", sort=True):
                 if own != shard:
                     close()
