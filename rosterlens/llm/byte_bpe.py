@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import thrifty, worker_cache
+from rosterlens.llm.common import in_small_batches, thrifty, worker_cache
 from rosterlens.llm.pretokens import encoded_chunks, pieces
 
 #: Letters that stand for the 256 bytes; none has a meaning for sentencepiece.
@@ -112,7 +112,7 @@ def with_token_ids(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
         for texts in thrifty(batches):
             yield pd.Series([own.encode(t or "") for t in texts], dtype=object)
 
-    return docs.withColumn("token_ids", encode("text"))
+    return in_small_batches(docs).withColumn("token_ids", encode("text"))
 
 
 def with_decoded(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
@@ -125,7 +125,7 @@ def with_decoded(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
         for ids in thrifty(batches):
             yield pd.Series([own.decode(i or b"") for i in ids], dtype=object)
 
-    return docs.withColumn("decoded", decode("token_ids"))
+    return in_small_batches(docs).withColumn("decoded", decode("token_ids"))
 
 
 def token_digests(docs: DataFrame, ranks: list[bytes]) -> DataFrame:

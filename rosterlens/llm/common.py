@@ -21,6 +21,8 @@ from rosterlens.session import new_run_folder
 #: Bytes of text that are hashed at once: small enough for the arrays to stay in cache.
 BLOCK_BYTES = 1 << 18
 
+BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 _BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 _STEP = 0x9E3779B97F4A7C15
@@ -71,6 +73,18 @@ def worker_cache(name: str) -> dict:
     return holder.__dict__.setdefault(name, {})
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """``texts``, whose session now hands rows to Python in batches of about 4 MB.
+
+    Spark's own limits let a batch hold all long texts of a partition, several
+    times over in a worker's memory. A limit that the session sets itself stays.
+    """
+    conf = texts.sparkSession.conf
+    if conf.get(BATCH_LIMIT, None) is None:
+        conf.set(BATCH_LIMIT, "4m")
+    return texts
+
+
 def thrifty(batches: Iterator) -> Iterator:
     """The batches of a task, giving memory that Arrow holds unused back after each.
 

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import components, key_bitmap, marked_in_bitmap, thrifty, written
+from rosterlens.llm.common import components, in_small_batches, key_bitmap, marked_in_bitmap, thrifty, written
 from rosterlens.llm.setsketch import REGISTERS, registers, shingle_sets, similarity
 
 #: Links need at least this share of common shingles, in percent of the union.
@@ -162,7 +162,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     a group is named; a group without any other has a null component_id and
     its rows count as kept. Columns other than doc_id and text are ignored.
     """
-    text = docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    text = in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = written(text.mapInPandas(_sketch, f"doc_id {id_type}, text_key bigint, n_shingles bigint, registers binary"),
                        "near-sketches")

@@ -27,7 +27,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import BLOCK_BYTES, byte_values, key_bitmap, marked_in_bitmap, mixed, powers, thrifty, written
+from rosterlens.llm.common import BLOCK_BYTES, byte_values, in_small_batches, key_bitmap, marked_in_bitmap, mixed, powers, thrifty, written
 
 #: Strings of this many bytes count as passages.
 LENGTH = 400
@@ -199,7 +199,7 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     ``text_key``, ``gaps`` (start from 1 and size of what remains),
     ``n_removed`` and ``n_spans``.
     """
-    suffixes = written(texts.mapInPandas(_suffix_rows(length), SUFFIXES), "passages-suffixes")
+    suffixes = written(in_small_batches(texts).mapInPandas(_suffix_rows(length), SUFFIXES), "passages-suffixes")
     rows = shared_tokens(suffixes, "passages-shared")
     whole = rows.filter("before = 2 or after = 2")
 

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import thrifty, worker_cache
+from rosterlens.llm.common import in_small_batches, thrifty, worker_cache
 from rosterlens.llm.pretokens import encoded_chunks, pieces
 
 #: More tokens than this exceed the context of a document.
@@ -115,7 +115,7 @@ def with_token_count(docs: DataFrame, vocabulary: str) -> DataFrame:
         for texts in thrifty(batches):
             yield pd.Series([held["merges"].count(t or "") for t in texts], dtype="int64")
 
-    return docs.withColumn("n_tokens", count("text"))
+    return in_small_batches(docs).withColumn("n_tokens", count("text"))
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.common import mixed, powers, thrifty
+from rosterlens.llm.common import in_small_batches, mixed, powers, thrifty
 
 #: Rows of the vector table that n-grams are hashed to, and the vectors' length.
 BUCKETS, WIDTH = 1 << 17, 8
@@ -224,7 +224,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for texts in thrifty(batches):
             yield pd.Series(own.scores(["" if t is None else t for t in texts]))
 
-    return docs.withColumn("score", score("text"))
+    return in_small_batches(docs).withColumn("score", score("text"))
 
 
 def held_out(doc_id: str) -> Column:
