@@ -87,7 +87,12 @@ class ByteBpe:
         return b"".join(encoded_chunks(text, self.cache, self._chunks))
 
     def decode(self, ids: bytes) -> bytes:
-        return b"".join(map(self.ranks.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        return decoded(ids, self.ranks)
+
+
+def decoded(ids: bytes, ranks: list[bytes]) -> bytes:
+    """The bytes that some ids stand for."""
+    return b"".join(map(ranks.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
 def _encoder(ranks: list[bytes]) -> ByteBpe:
@@ -121,9 +126,8 @@ def with_decoded(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
 
     @F.pandas_udf("binary")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        own = _encoder(shared.value)
         for ids in thrifty(batches):
-            yield pd.Series([own.decode(i or b"") for i in ids], dtype=object)
+            yield pd.Series([decoded(i or b"", shared.value) for i in ids], dtype=object)
 
     return in_small_batches(docs).withColumn("decoded", decode("token_ids"))
 

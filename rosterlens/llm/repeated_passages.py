@@ -118,7 +118,7 @@ def _string_rows(length: int):
         for batch in thrifty(batches):
             for key, data, spans in zip(batch["text_key"], batch["bytes"], batch["spans"], strict=True):
                 for at in range(0, len(spans), 2000):
-                    some = [(s["start"], s["strings"]) for s in spans[at:at + 2000]]
+                    some = [(s >> 32, s & 0xFFFFFFFF) for s in spans[at:at + 2000].tolist()]
                     cuts = [data[s:s + n + length - 1] for s, n in some]
                     prints = Fingerprints(b"".join(cuts))
                     begin = np.cumsum([0, *map(len, cuts[:-1])])
@@ -160,6 +160,11 @@ def _compare_neighbours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield marked(held, first, True)
 
 
+def packed(start: str, other: str) -> Column:
+    """Two columns in one number, ``start`` in the upper half: lists of numbers stay compact in Python."""
+    return F.shiftleft(F.col(start).cast("bigint"), 32) + F.col(other)
+
+
 def shared_tokens(suffixes: DataFrame, purpose: str) -> DataFrame:
     """Sort suffixes and keep those that share leading tokens with a neighbour (``before``, ``after``: 0 to 2)."""
     ranged = suffixes.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
@@ -178,16 +183,18 @@ def shared_tokens(suffixes: DataFrame, purpose: str) -> DataFrame:
 
 def _gaps(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Merge each text's repeated ranges; return what lies before, between and behind them."""
-    for batch in batches:
+    for batch in thrifty(batches):
         out = []
         for key, ranges in zip(batch["text_key"], batch["ranges"], strict=True):
-            gaps, end = [], 0
-            for start, stop in sorted((r["start"], r["stop"]) for r in ranges):
-                if start > end or not gaps:
-                    gaps.append({"start": end + 1, "size": start - end})
-                end = max(end, stop)
-            removed = end - sum(g["size"] for g in gaps)
-            out.append((key, [*gaps, {"start": end + 1, "size": 2**31 - 1}], removed, len(gaps)))
+            ranges = np.sort(ranges)
+            start, end = ranges >> 32, np.maximum.accumulate(ranges & 0xFFFFFFFF)
+            before = np.concatenate(([0], end[:-1]))
+            new = start > before
+            new[0] = True
+            size = (start - before)[new]
+            gaps = [{"start": a + 1, "size": n} for a, n in zip(before[new].tolist(), size.tolist(), strict=True)]
+            last = int(end[-1])
+            out.append((key, [*gaps, {"start": last + 1, "size": 2**31 - 1}], last - int(size.sum()), len(gaps)))
         yield pd.DataFrame(out, columns=["text_key", "gaps", "n_removed", "n_spans"])
 
 
@@ -204,13 +211,13 @@ def repeated_ranges(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     whole = rows.filter("before = 2 or after = 2")
 
     part = rows.filter("before = 1 or after = 1").select("text_key", "start", "strings").distinct()
-    spans = part.groupBy("text_key").agg(F.collect_list(F.struct("start", "strings")).alias("spans"))
+    spans = part.groupBy("text_key").agg(F.collect_list(packed("start", "strings")).alias("spans"))
     near = marked_in_bitmap(texts, "text_key", key_bitmap(part, "text_key"), "maybe").filter("maybe").select("text_key", "bytes")
     strings = near.join(spans, "text_key").dropDuplicates(["text_key"]).mapInPandas(_string_rows(length), SUFFIXES)
     single = shared_tokens(strings, "passages-strings").filter("before = 2 or after = 2")
 
     ranges = whole.unionByName(single).select("text_key", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
-    ranges = ranges.distinct().groupBy("text_key").agg(F.collect_list(F.struct("start", "stop")).alias("ranges"))
+    ranges = ranges.distinct().groupBy("text_key").agg(F.collect_list(packed("start", "stop")).alias("ranges"))
     gaps = "text_key bigint, gaps array<struct<start: int, size: int>>, n_removed bigint, n_spans bigint"
     return written(ranges.mapInPandas(_gaps, gaps), "passages-ranges")
 
