@@ -413,6 +413,20 @@ def teacher_load_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     return N.teacher_load_quantiles(Tables(spark, folder).timetable)
 
 
+def unscheduled_teaching(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    t = Tables(spark, folder)
+    return N.unscheduled_teaching(t.catalogue, t.timetable)
+
+
+def roster_share_consistency(spark: SparkSession, folder: str) -> DataFrame:
+    from rosterlens.plans import analytics as N
+
+    t = Tables(spark, folder)
+    return N.roster_share_consistency(t.teacher_subjects, t.catalogue)
+
+
 def coteaching_groups(spark: SparkSession, folder: str) -> DataFrame:
     from rosterlens.plans import analytics as N
 

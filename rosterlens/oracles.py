@@ -73,5 +73,7 @@ def oracle_queries() -> dict[str, str]:
         "streaming_unlisted_teacher_alerts": Q.STREAMING_UNLISTED_TEACHER_ALERTS_SQL,
         "streaming_department_event_counts": Q.STREAMING_DEPARTMENT_EVENT_COUNTS_SQL,
         "year_on_year_revisions": Q.YEAR_ON_YEAR_REVISIONS_SQL,
+        "unscheduled_teaching": Q.UNSCHEDULED_TEACHING_SQL,
+        "roster_share_consistency": Q.ROSTER_SHARE_CONSISTENCY_SQL,
         "accreditation_comparison": Q.ACCREDITATION_COMPARISON_SQL,
     }

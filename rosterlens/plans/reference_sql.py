@@ -794,3 +794,50 @@ UNION ALL
 SELECT c.department, c.code, c.year, 'no_record', NULL, NULL FROM current_ c
 WHERE NOT EXISTS (SELECT 1 FROM record_ r WHERE r.department = c.department AND r.code = c.code
                   AND r.year = c.year)"""
+
+
+_FIRST_VERSIONS_CTE = f"""first_versions AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY department, code, year ORDER BY {_CATALOGUE_TIE_ORDER}) AS rn FROM catalogue
+  ) WHERE rn = 1
+)"""
+
+UNSCHEDULED_TEACHING_SQL = f"""WITH {_FIRST_VERSIONS_CTE},
+live AS (SELECT * FROM ({MERGE_TIMETABLE_REFETCH_SQL}) WHERE cancelled IS DISTINCT FROM 'A'),
+declared AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT department, code, year, '{role}' AS role, '{kind}' AS kind, {int_text(role + '_load')} AS load, {role}_unit AS unit FROM first_versions"
+    for role, kind in (("lecture", "Př"), ("exercise", "Cv"), ("seminar", "Se"))
+) + """
+)
+SELECT department, code, year, role, load, unit,
+  (SELECT count(*) FROM live l WHERE l.department = d.department AND l.code = d.code AND l.year = d.year) AS other_events
+FROM declared d
+WHERE load <> 0 AND NOT EXISTS (
+  SELECT 1 FROM live l WHERE l.department = d.department AND l.code = d.code AND l.year = d.year AND l.event_type = d.kind)"""
+
+ROSTER_SHARE_CONSISTENCY_SQL = f"""WITH {_FIRST_VERSIONS_CTE},
+rosters AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT department, code, year, '{role}' AS role, unnest({id_list(role + '_ids')}) AS teacher_id FROM first_versions"
+    for role in ("guarantor", "lecture", "exercise", "seminar")
+) + """
+),
+links AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT teacher_id, department, code, year, '{role}' AS role, coalesce({flag} = 'ANO', false) AS flagged, {flag}_share AS share FROM teacher_subjects"
+    for role, flag in (("guarantor", "guarantor"), ("lecture", "lecturer"), ("exercise", "exercise"), ("seminar", "seminar"))
+) + """
+),
+compared AS (
+  SELECT l.*, EXISTS (SELECT 1 FROM rosters r WHERE r.teacher_id = l.teacher_id AND r.department = l.department
+                      AND r.code = l.code AND r.year = l.year AND r.role = l.role) AS listed,
+    EXISTS (SELECT 1 FROM first_versions f WHERE f.department = l.department AND f.code = l.code AND f.year = l.year) AS known
+  FROM links l
+)
+SELECT teacher_id, department, code, year, role, 'share_without_flag' AS problem FROM compared WHERE NOT flagged AND share <> ''
+UNION SELECT teacher_id, department, code, year, role, 'flag_without_roster' FROM compared WHERE flagged AND known AND NOT listed
+UNION SELECT teacher_id, department, code, year, role, 'roster_without_flag' FROM compared WHERE NOT flagged AND listed
+UNION SELECT teacher_id, department, code, year, role, 'roster_without_link' FROM rosters r
+WHERE role <> 'guarantor' AND teacher_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM links l WHERE l.teacher_id = r.teacher_id AND l.department = r.department AND l.code = r.code AND l.year = r.year)"""
