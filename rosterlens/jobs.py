@@ -661,14 +661,16 @@ def conform_feed_batches(spark: SparkSession, base: DataFrame, *batches: DataFra
     return G.conform_append(base, *batches)
 
 
-def accreditation_comparison(spark: SparkSession, folder: str, record: str | None = None) -> DataFrame:
-    """Current declared staffing against the accreditation record (Parquet, catalogue columns).
+def accreditation_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Current declared staffing against what the accreditation office holds."""
+    from rosterlens.plans import analytics as N
 
-    Without a record table, each subject's first-published version stands as its record.
-    """
+    t = Tables(spark, folder)
+    return N.accreditation_comparison(t.catalogue, t.accreditation)
+
+
+def double_booked_slots(spark: SparkSession, folder: str) -> DataFrame:
+    """Teachers and rooms booked for several events in the same hour."""
     from rosterlens.plans import analytics as N
-    from rosterlens.schemas import CATALOGUE
 
-    catalogue = Tables(spark, folder).catalogue
-    accredited = spark.read.schema(CATALOGUE).parquet(record) if record else None
-    return N.accreditation_comparison(catalogue, accredited)
+    return N.double_booked_slots(Tables(spark, folder).timetable)

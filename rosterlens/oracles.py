@@ -76,4 +76,5 @@ def oracle_queries() -> dict[str, str]:
         "unscheduled_teaching": Q.UNSCHEDULED_TEACHING_SQL,
         "roster_share_consistency": Q.ROSTER_SHARE_CONSISTENCY_SQL,
         "accreditation_comparison": Q.ACCREDITATION_COMPARISON_SQL,
+        "double_booked_slots": Q.DOUBLE_BOOKED_SLOTS_SQL,
     }

@@ -783,17 +783,21 @@ def _staffing(src: str, name: str) -> str:
 _STAFFING_FIELDS = ("guarantor_ids", "lecture_ids", "exercise_ids", "seminar_ids", "lecture_load",
                     "exercise_load", "seminar_load", "lecture_unit", "exercise_unit", "seminar_unit")
 
-ACCREDITATION_COMPARISON_SQL = f"""WITH {SYLLABUS_CTE.strip()}, {_latest_catalogue_cte()},
-{_staffing('syllabus_raw', 'record_')}, {_staffing('latest_raw', 'current_')}
+ACCREDITATION_COMPARISON_SQL = f"""WITH {_latest_catalogue_cte()},
+{_staffing('accreditation', 'every_record')}, {_staffing('latest_raw', 'current_')},
+distinct_records AS (SELECT DISTINCT * FROM every_record WHERE department IS NOT NULL AND code IS NOT NULL AND year IS NOT NULL),
+record_ AS (SELECT * FROM distinct_records QUALIFY count(*) OVER (PARTITION BY department, code, year) = 1)
 {" UNION ALL ".join(
     f"SELECT r.department, r.code, r.year, '{f}' AS field, r.{f} AS record_value, c.{f} AS current_value "
     f"FROM record_ r JOIN current_ c ON c.department = r.department AND c.code = r.code AND c.year = r.year "
     f"WHERE r.{f} IS DISTINCT FROM c.{f}"
     for f in _STAFFING_FIELDS)}
 UNION ALL
-SELECT c.department, c.code, c.year, 'no_record', NULL, NULL FROM current_ c
-WHERE NOT EXISTS (SELECT 1 FROM record_ r WHERE r.department = c.department AND r.code = c.code
-                  AND r.year = c.year)"""
+SELECT department, code, year, 'no_record', NULL, NULL FROM current_ ANTI JOIN distinct_records USING (department, code, year)
+UNION ALL
+SELECT DISTINCT department, code, year, 'not_in_catalogue', NULL, NULL FROM distinct_records ANTI JOIN current_ USING (department, code, year)
+UNION ALL
+SELECT department, code, year, 'conflicting_records', NULL, NULL FROM distinct_records GROUP BY department, code, year HAVING count(*) > 1"""
 
 
 _FIRST_VERSIONS_CTE = f"""first_versions AS (
@@ -816,6 +820,26 @@ FROM declared d
 WHERE load <> 0 AND NOT EXISTS (
   SELECT 1 FROM live l WHERE l.department = d.department AND l.code = d.code AND l.year = d.year AND l.event_type = d.kind)"""
 
+DOUBLE_BOOKED_SLOTS_SQL = f"""WITH events AS (
+  SELECT event_id, week_kind, room, {id_list('teacher_ids')} AS ids, {int_text('hour_from')} AS h1, {int_text('hour_to')} AS h2,
+    CAST(try_strptime(date_from, '%d.%m.%Y') AS DATE) AS d1, CAST(try_strptime(date_to, '%d.%m.%Y') AS DATE) AS d2,
+    CASE day_short WHEN 'Po' THEN 1 WHEN 'Út' THEN 2 WHEN 'St' THEN 3 WHEN 'Čt' THEN 4 WHEN 'Pá' THEN 5 END AS weekday
+  FROM ({MERGE_TIMETABLE_REFETCH_SQL}) WHERE cancelled IS DISTINCT FROM 'A'
+),
+days AS (SELECT *, CAST(unnest(generate_series(d1, d2, INTERVAL 1 DAY)) AS DATE) AS date FROM events),
+slots AS (
+  SELECT *, CAST(unnest(generate_series(h1, h2)) AS INTEGER) AS hour FROM days
+  WHERE isodow(date) = weekday AND NOT coalesce(week_kind = 'Sudý' AND week(date) % 2 = 1, false)
+    AND NOT coalesce(week_kind = 'Lichý' AND week(date) % 2 = 0, false)
+),
+taken AS (
+  SELECT 'room' AS resource_type, room AS resource, date, hour, event_id FROM slots WHERE room <> ''
+  UNION
+  SELECT 'teacher', CAST(id AS VARCHAR), date, hour, event_id FROM (SELECT *, unnest(ids) AS id FROM slots) WHERE id IS NOT NULL
+)
+SELECT resource_type, resource, date, hour, list(event_id ORDER BY event_id) AS event_ids
+FROM taken WHERE event_id IS NOT NULL GROUP BY resource_type, resource, date, hour HAVING count(*) > 1"""
+
 ROSTER_SHARE_CONSISTENCY_SQL = f"""WITH {_FIRST_VERSIONS_CTE},
 rosters AS (
 """ + "\n  UNION ALL ".join(

@@ -76,6 +76,13 @@ BRANCH_SUBJECTS = _struct([
     ("branch_id", L), ("department", S), ("code", S), ("year", S), ("importance", S),
 ])
 
+ACCREDITATION = _struct([
+    ("department", S), ("code", S), ("year", S), ("title", S), ("guarantor_ids", S),
+    ("lecture_ids", S), ("lecture_load", S), ("lecture_unit", S),
+    ("exercise_ids", S), ("exercise_load", S), ("exercise_unit", S),
+    ("seminar_ids", S), ("seminar_load", S), ("seminar_unit", S),
+])
+
 TABLES: dict[str, T.StructType] = {
     "timetable": TIMETABLE,
     "catalogue": CATALOGUE,
@@ -85,6 +92,7 @@ TABLES: dict[str, T.StructType] = {
     "programmes": PROGRAMMES,
     "branches": BRANCHES,
     "branch_subjects": BRANCH_SUBJECTS,
+    "accreditation": ACCREDITATION,
 }
 
 SUBJECT_KEY = ["department", "code", "year"]

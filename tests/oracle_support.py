@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = (
     "timetable", "catalogue", "teacher_codebook", "teacher_subjects", "workplaces",
-    "programmes", "branches", "branch_subjects", "orders", "lineitem", "nation", "supplier",
+    "programmes", "branches", "branch_subjects", "accreditation", "orders", "lineitem", "nation", "supplier",
 )
 
 
