@@ -5,10 +5,8 @@ from rosterlens.operators.reconcile import (
     field_changes,
     first_per_key,
     having_key_in,
-    in_every_group,
     null_counts,
     unique_in_group,
-    without_key_in,
 )
 
 __all__ = [
@@ -16,8 +14,6 @@ __all__ = [
     "field_changes",
     "first_per_key",
     "having_key_in",
-    "in_every_group",
     "null_counts",
     "unique_in_group",
-    "without_key_in",
 ]

@@ -48,44 +48,12 @@ def having_key_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return df.join(distinct_keys(other, keys), list(keys), "left_semi")
 
 
-def without_key_in(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose key does not occur in ``other``."""
-    return df.join(distinct_keys(other, keys), list(keys), "left_anti")
-
-
 def unique_in_group(df: DataFrame, group: Sequence[str]) -> DataFrame:
     """Keep every row of the groups holding exactly one row; drop whole larger groups."""
     counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")).filter(F.col("__n") == 1)
     return df.join(counts.select(*group), list(group), "left_semi")
 
 
-def in_every_group(
-    items: DataFrame,
-    groups: DataFrame,
-    owner: str,
-    group: str,
-    item: Sequence[str],
-) -> DataFrame:
-    """Relational division: items present in every group of their owner.
-
-    ``groups`` lists (owner, group); ``items`` lists (group, *item).  Returns
-    (owner, *item) for each item found in all groups of the owner.  An owner
-    with no group has no common item, and an empty group empties the result.
-    """
-    item = list(item)
-    group_count = groups.groupBy(owner).agg(F.countDistinct(group).alias("__groups"))
-    per_item = (
-        items.join(groups.select(owner, group).distinct(), group)
-        .groupBy(owner, *item)
-        .agg(F.countDistinct(group).alias("__present"))
-    )
-    return (
-        per_item.join(group_count, owner)
-        .filter(F.col("__present") == F.col("__groups"))
-        .select(owner, *item)
-    )
-
-
 def null_counts(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column with its null count, from a single aggregation pass."""
     agg = df.agg(*[F.count_if(F.col(f"`{c}`").isNull()).alias(c) for c in df.columns])

@@ -13,7 +13,6 @@ from pyspark.sql import SparkSession
 
 STAGING = "_staging"
 ROWS_MARKER = "_ROWS"
-SUCCESS_MARKER = "_SUCCESS"
 
 
 class Files:
@@ -65,11 +64,6 @@ class Files:
         finally:
             stream.close()
 
-    def list_names(self, path: str) -> list[str]:
-        if not self.exists(path):
-            return []
-        return [s.getPath().getName() for s in self._fs(path).listStatus(self._path(path))]
-
     def staging_folder(self, folder: str, name: str) -> str:
         return f"{folder.rstrip('/')}/{STAGING}/{name}-{uuid.uuid4().hex[:12]}"
 

@@ -146,17 +146,15 @@ class ReportWriter:
         return f"{self.folder}/{self.relative_name(report)}"
 
     # ----------------------------------------------------------- completeness
-    def complete_rows(self, report: str) -> int | None:
-        """Row count of a complete report already in the folder, else None."""
-        path = self.path_of(report)
-        marker = self.files.read_text(f"{path}/{ROWS_MARKER}")
-        if marker is None:
-            return None
-        return int(json.loads(marker)["rows"])
+    def _kind(self) -> dict[str, str]:
+        """How this writer's files are encoded; a report of another kind doesn't stand in for its own."""
+        return {"format": self.format} | ({"encoding": self.encoding.lower()} if self.format == "csv" else {})
 
-    def is_incomplete(self, report: str) -> bool:
-        path = self.path_of(report)
-        return self.files.exists(path) and self.complete_rows(report) is None
+    def complete_rows(self, report: str) -> int | None:
+        """Row count of a complete report of the same format and encoding in the folder, else None."""
+        marker = json.loads(self.files.read_text(f"{self.path_of(report)}/{ROWS_MARKER}") or "{}")
+        rows = marker.pop("rows", None)
+        return rows if marker == self._kind() else None
 
     # ------------------------------------------------------------------ write
     def write(self, report: str, df: DataFrame, separator: str = ",") -> Written:
@@ -171,7 +169,7 @@ class ReportWriter:
                                f"report {report} holds characters {self.encoding} cannot encode")
         else:
             rows = self._write_xlsx(report, flat, staging)
-        self.files.write_text(f"{staging}/{ROWS_MARKER}", json.dumps({"rows": rows}))
+        self.files.write_text(f"{staging}/{ROWS_MARKER}", json.dumps({"rows": rows} | self._kind()))
         if self.files.exists(target):
             self.files.quarantine(target, self.folder)
         self.files.mkdirs(self.folder)

@@ -135,7 +135,6 @@ EXERCISE = Role("exercise", "Cv", "chybi_cvicici", "cvicici_bez_cviceni",
 SEMINAR = Role("seminar", "Se", "chybi_seminarici", "seminarici_bez_seminare",
                "seminare_bez_seminaricich")
 ROLES = (LECTURE, EXERCISE, SEMINAR)
-ROLE_BY_NAME = {r.name: r for r in ROLES}
 
 WEEKLY_UNIT = "HOD/TYD"
 
@@ -162,4 +161,3 @@ REPORTS = (
 UNLISTED_REPORTS = tuple(r.unlisted_report for r in ROLES)
 # Reports computed from active catalogue rows alone (no timetable join beyond activity).
 ACTIVE_ROW_REPORTS = REPORTS[:7]
-CLEAN_REPORT = "bez_problemu"

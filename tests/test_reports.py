@@ -79,6 +79,15 @@ def test_unknown_rule_fails_before_writing(spark, scratch):
     assert not os.path.exists(_local(scratch))
 
 
+def test_a_report_of_another_format_or_encoding_is_not_complete(spark, scratch):
+    from rosterlens.reports.writers import ReportWriter
+
+    ReportWriter(spark, scratch, "csv", encoding="UTF-8").write("one", spark.range(3).toDF("id"))
+    assert ReportWriter(spark, scratch, "csv", encoding="utf-8").complete_rows("one") == 3
+    assert ReportWriter(spark, scratch, "csv", encoding="windows-1250").complete_rows("one") is None
+    assert ReportWriter(spark, scratch, "xlsx").complete_rows("one") is None
+
+
 def test_resume_keeps_complete_reports_and_rewrites_the_rest(spark, scratch):
     i = AuditInputs(catalogue(spark, subject()), timetable(spark, event()), codebook(spark))
     A.run_audit(i, scratch, "csv", rules=A.REPORTS[:3])
