@@ -621,37 +621,39 @@ def ingest_workbook_exports(spark: SparkSession, workbook_folder: str) -> DataFr
     return read_workbooks(spark, workbook_folder, [n for n, _ in CATALOGUE_FIELDS])
 
 
-def fetch_keyed_feeds(spark: SparkSession, folder: str, transport, partitions: int = 8) -> DataFrame:
-    """Fetch every keyed feed through ``transport``: one request per department, teacher, branch or programme.
+def fetch_keyed_feeds(spark: SparkSession, folder: str, service: dict[str, str], year: str, language: str = "cs",
+                      output: str | None = None) -> DataFrame:
+    """Fetch and keep the feeds that are asked key by key: a year's events, subjects, taught subjects and branches.
 
-    Keys come from the landed dimensions (workplaces, codebook, branches,
-    programmes).  Returns (feed, request_key, rows) for every request made.
+    Keys come from the codebooks in ``folder``. The responses stay below
+    ``output``; returns (feed, request_key, rows) for every request made.
     """
     from pyspark.sql import functions as F
 
-    from rosterlens.schemas import BRANCH_SUBJECTS, BRANCHES, CATALOGUE, TEACHER_SUBJECTS, TIMETABLE
-    from rosterlens.sources.webservice import fetch_feed
-
-    t = Tables(spark, folder)
-    departments = t.workplaces.filter(F.col("workplace_type") == "K").select(F.col("workplace_code").alias("k"))
-    teachers = t.teacher_codebook.select(F.col("teacher_id").alias("k"))
-    branches = t.branches.select(F.col("branch_id").alias("k"))
-    programmes = t.programmes.select(F.col("programme_id").alias("k"))
-    feeds = [
-        ("getRozvrhByKatedra", departments, "katedra", TIMETABLE),
-        ("getPredmetyByKatedraFullInfo", departments, "katedra", CATALOGUE),
-        ("getPredmetyByUcitel", teachers, "ucitIdno", TEACHER_SUBJECTS),
-        ("getPredmetyByOborFullInfo", branches, "oborIdno", BRANCH_SUBJECTS),
-        ("getOboryStudijnihoProgramu", programmes, "stprIdno", BRANCHES),
-    ]
-    out = None
-    for endpoint, keys, param, schema in feeds:
-        fetched = fetch_feed(keys, "k", endpoint, param, schema, transport, partitions=partitions)
-        counted = keys.select(F.col("k").cast("string").alias("request_key")).distinct().join(
-            fetched.groupBy("request_key").agg(F.count(F.lit(1)).alias("rows")), "request_key", "left"
-        ).select(F.lit(endpoint).alias("feed"), "request_key", F.coalesce("rows", F.lit(0)).alias("rows"))
-        out = counted if out is None else out.unionByName(counted)
-    return out
+    from rosterlens.plans.fetching import land_responses, listed_keys
+    from rosterlens.sources.feeds import FEEDS
+
+    t, out = Tables(spark, folder), _out(spark, output, "responses")
+    tables = {n: getattr(t, n) for n in ("workplaces", "teacher_codebook", "programmes", "branches")}
+    counts = None
+    for endpoint in ("getRozvrhByKatedra", "getPredmetyByKatedraFullInfo", "getPredmetyByUcitel", "getPredmetyByOborFullInfo",
+                     "getOboryStudijnihoProgramu"):
+        keys = listed_keys(tables, FEEDS[endpoint].kind)
+        rows = land_responses(spark, service, FEEDS[endpoint], keys, out, year, language).groupBy("request_key").count()
+        part = spark.createDataFrame([(endpoint, k) for k in keys], "feed string, request_key string").join(rows, "request_key", "left").select(
+            "feed", "request_key", F.coalesce("count", F.lit(0)).alias("rows"))
+        counts = part if counts is None else counts.unionByName(part)
+    return counts
+
+
+def fetch_and_land_feeds(spark: SparkSession, service: dict[str, str], year: str, language: str = "cs",
+                         keys: dict[str, list[str]] | None = None, output: str | None = None) -> DataFrame:
+    """Fetch an academic year through all feeds, land the eight tables, and profile every column that the service sent."""
+    from rosterlens.plans.fetching import land_feeds
+    from rosterlens.plans.profiling import column_profile
+    from rosterlens.sources.feeds import FETCH_COLUMNS
+
+    return column_profile(land_feeds(spark, service, _out(spark, output, "fetched"), year, language, keys), FETCH_COLUMNS)
 
 
 def conform_feed_batches(spark: SparkSession, base: DataFrame, *batches: DataFrame) -> DataFrame:
