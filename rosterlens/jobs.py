@@ -204,6 +204,40 @@ def findings_table(spark: SparkSession, folder: str) -> DataFrame:
     return A.findings_table(_inputs(spark, folder))
 
 
+def scope_audit_findings(spark: SparkSession, folder: str, scopes: dict[str, list] | None = None, year: str | None = "2024") -> DataFrame:
+    """Findings of audits scoped to departments, faculties, teachers or programmes; no year means the current academic one."""
+    t = Tables(spark, folder)
+    scopes = scopes or {"department": ["KVP"], "faculty": ["FPV"], "teacher": [1007], "programme": [1000]}
+    return A.scoped_findings(scopes, t.catalogue, t.timetable, t.teacher_codebook, year=year, workplaces=t.workplaces,
+                             teacher_subjects=t.teacher_subjects, branches=t.branches, branch_subjects=t.branch_subjects)
+
+
+def audit_progress(spark: SparkSession, folder: str, before: str = "2024-09-05T00:00:00Z", after: str | None = None) -> DataFrame:
+    """Which findings are new, resolved or still open since an instant; ``after`` defaults to the latest fetch."""
+    from datetime import datetime
+
+    t = Tables(spark, folder)
+    instants = [None if i is None else datetime.fromisoformat(i) for i in (before, after)]
+    return A.audit_progress(t.catalogue, t.timetable, t.teacher_codebook, *instants)
+
+
+def timetable_change_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """What changed in each teacher's events from one fetch to the next."""
+    from rosterlens.plans.changes import change_notices
+
+    return change_notices(Tables(spark, folder).timetable)
+
+
+def roster_corrections(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the catalogue with the scheduled teachers as rosters, and list the rosters that change."""
+    from rosterlens.plans import changes as C
+
+    t = Tables(spark, folder)
+    rosters = C.scheduled_rosters(t.timetable, t.teacher_codebook)
+    C.corrected_catalogue(t.catalogue, rosters).write.mode("errorifexists").parquet(_out(spark, output, "catalogue-corrected"))
+    return C.proposed_rosters(t.catalogue, rosters)
+
+
 def clean_subjects(spark: SparkSession, folder: str, rules=A.DEFAULT_CLEAN_RULES) -> DataFrame:
     return A.clean_subjects(_inputs(spark, folder), rules)
 
@@ -254,6 +288,25 @@ def export_reports_csv(spark: SparkSession, folder: str, output: str | None = No
     return spark.createDataFrame(rows, "report string, rows bigint, written boolean")
 
 
+def sorted_audit_reports(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Write the thirteen reports as CSV in reading order; (report, line, department, code) for every line."""
+    from rosterlens.reports.ordered import write_in_order
+    from rosterlens.reports.writers import ReportWriter
+
+    out = _out(spark, output, "reports-in-order")
+    inputs = _inputs(spark, folder, persist=True)
+    writer = ReportWriter(spark, out, "csv", encoding="UTF-8")
+    lines = None
+    try:
+        inputs.materialise()
+        for report in A.REPORTS:
+            part = write_in_order(writer, report, R.rule_report(inputs, report), A.separator_of(report), f"{out}/_lines/{report}")
+            lines = part if lines is None else lines.unionByName(part)
+    finally:
+        inputs.release()
+    return lines
+
+
 def export_reports_xlsx(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """One workbook per report and department; (report, department, rows) per workbook."""
     from pyspark.sql import functions as F

@@ -77,4 +77,9 @@ def oracle_queries() -> dict[str, str]:
         "roster_share_consistency": Q.ROSTER_SHARE_CONSISTENCY_SQL,
         "accreditation_comparison": Q.ACCREDITATION_COMPARISON_SQL,
         "double_booked_slots": Q.DOUBLE_BOOKED_SLOTS_SQL,
+        "scope_audit_findings": Q.SCOPE_AUDIT_FINDINGS_SQL,
+        "audit_progress": Q.AUDIT_PROGRESS_SQL,
+        "timetable_change_notices": Q.TIMETABLE_CHANGE_NOTICES_SQL,
+        "roster_corrections": Q.ROSTER_CORRECTIONS_SQL,
+        "sorted_audit_reports": Q.SORTED_AUDIT_REPORTS_SQL,
     }

@@ -9,7 +9,7 @@ department scorecards and teacher digests are single aggregations.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from rosterlens.operators import distinct_keys, having_key_in
 from rosterlens.plans.inputs import AuditInputs, active_rows
+from rosterlens.plans.landing import latest_catalogue, latest_timetable
 from rosterlens.plans.rules import rule_report
 from rosterlens.reports.writers import ReportWriter, normalise_format
 from rosterlens.schemas import (
@@ -326,7 +327,7 @@ def programme_common_subjects(branches: DataFrame, branch_subjects: DataFrame,
 
 
 def programme_scope(catalogue: DataFrame, timetable: DataFrame, branches: DataFrame,
-                    branch_subjects: DataFrame, programme_ids, year: str) -> tuple[DataFrame, DataFrame]:
+                    branch_subjects: DataFrame, programme_ids, year: str | F.Column) -> tuple[DataFrame, DataFrame]:
     """Subjects common to all branches of the listed programmes in a year, and their events."""
     ids = [int(i) for i in as_key_list(programme_ids)]
     if not ids:
@@ -389,6 +390,40 @@ def scope(kind: str, target, catalogue: DataFrame, timetable: DataFrame, *, work
         return faculty_scope(cat, tt, workplaces, keys)
     if kind_name == "teacher":
         return teacher_scope(cat, tt, teacher_subjects, keys)
-    if year is None:
-        raise ValueError("a programme scope needs an explicit year")
-    return programme_scope(cat, tt, branches, branch_subjects, keys, year)
+    return programme_scope(cat, tt, branches, branch_subjects, keys, year_col)
+
+
+def scoped_findings(scopes: Mapping[str, Iterable], catalogue: DataFrame, timetable: DataFrame, codebook: DataFrame, *,
+                    year: str | None = None, **tables: DataFrame) -> DataFrame:
+    """Findings of one audit per scope (kind -> keys), all in one pass over the rules.
+
+    ``tables`` are those that :func:`scope` needs. The scope travels within
+    the year, which is part of every key that the rules group or join by; so
+    each audit sees its own rows only, and a row may take part in several.
+    """
+    parts: list[DataFrame] | None = None
+    for kind, keys in scopes.items():
+        own = scope(kind, keys, catalogue, timetable, year=year, **tables)
+        own = [df.withColumn("year", F.concat(F.lit(f"{SCOPE_KINDS[kind.lower()]}/"), "year")) for df in own]
+        parts = own if parts is None else [a.unionByName(b) for a, b in zip(parts, own, strict=True)]
+    if parts is None:
+        raise ValueError("an audit needs at least one scope")
+    both = F.split("year", "/", 2)
+    found = findings_table(AuditInputs(*parts, codebook))
+    return found.withColumns({"scope": both[0], "year": both[1]}).select("scope", *found.columns)
+
+
+def audit_progress(catalogue: DataFrame, timetable: DataFrame, codebook: DataFrame, before, after=None) -> DataFrame:
+    """Findings at two instants, each marked ``new``, ``resolved`` or ``open``.
+
+    The tables are rebuilt as they stood: of the rows fetched until then, the
+    latest of each subject and event. Without ``after``, all fetched rows count.
+    """
+    def findings(until, mark: int) -> DataFrame:
+        fetched = F.col("fetched_at").isNotNull() if until is None else F.col("fetched_at") <= F.lit(until)
+        inputs = AuditInputs(latest_catalogue(catalogue.filter(fetched)), latest_timetable(timetable.filter(fetched)), codebook)
+        return findings_table(inputs).withColumn("state", F.lit(mark))
+
+    both = findings(before, 1).unionByName(findings(after, 2))
+    status = F.element_at(F.array(F.lit("resolved"), F.lit("new"), F.lit("open")), F.sum("state").cast("int"))
+    return both.groupBy(*[c for c in both.columns if c != "state"]).agg(status.alias("status"))

@@ -9,6 +9,8 @@ independently.  They exist for testing and are never executed by a job.
 
 from __future__ import annotations
 
+from rosterlens.schemas import TIMETABLE_FIELDS, UNLISTED_REPORTS
+
 # White space stripped from id tokens, as a regex class (same set as the jobs).
 _WS = (
     r"[\t\n\x{0B}\f\r \x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
@@ -865,3 +867,79 @@ UNION SELECT teacher_id, department, code, year, role, 'roster_without_flag' FRO
 UNION SELECT teacher_id, department, code, year, role, 'roster_without_link' FROM rosters r
 WHERE role <> 'guarantor' AND teacher_id IS NOT NULL AND NOT EXISTS (
   SELECT 1 FROM links l WHERE l.teacher_id = r.teacher_id AND l.department = r.department AND l.code = r.code AND l.year = r.year)"""
+
+
+# ----------------------------------------------------------- states, changes and order
+
+def _scope_findings(scope: str, catalogue_where: str, timetable_where: str) -> str:
+    return f"SELECT '{scope}' AS scope, * FROM ({_scoped(FINDINGS_TABLE_SQL, catalogue_where, timetable_where)}) AS {scope}_findings"
+
+
+_ONE_FACULTY = _FACULTY_DEPARTMENTS.replace("'FPV', 'FEK', 'FHS'", "'FPV'")
+_ONE_PROGRAMME = f"(SELECT department, code FROM ({PROGRAMME_COMMON_SUBJECTS_SQL}) AS pc WHERE programme_id = 1000 AND year = '2024')"
+SCOPE_AUDIT_FINDINGS_SQL = "\nUNION ALL\n".join((
+    _scope_findings("department", "year = '2024' AND department = 'KVP'", "year = '2024' AND department = 'KVP'"),
+    _scope_findings("faculty", f"year = '2024' AND {_ONE_FACULTY}", f"year = '2024' AND {_ONE_FACULTY}"),
+    _scope_findings(
+        "teacher",
+        "year = '2024' AND (department, code) IN (SELECT (department, code) FROM teacher_subjects WHERE teacher_id = 1007 AND year = '2024')",
+        f"year = '2024' AND coalesce(list_contains({id_list('teacher_ids')}, 1007), false)"),
+    _scope_findings(
+        "programme",
+        f"year = '2024' AND (department, code) IN (SELECT (department, code) FROM {_ONE_PROGRAMME})",
+        "year = '2024' AND department IN (SELECT c.department FROM main.catalogue c WHERE c.year = '2024' AND "
+        f"(c.department, c.code) IN (SELECT (department, code) FROM {_ONE_PROGRAMME})) AND code IN (SELECT code FROM {_ONE_PROGRAMME})"),
+))
+
+
+def _findings_until(condition: str) -> str:
+    fetched = {t: f"(SELECT * FROM main.{t} WHERE {condition})" for t in ("catalogue", "timetable")}
+    return (f"WITH catalogue AS (WITH catalogue AS {fetched['catalogue']} {MERGE_CATALOGUE_REFETCH_SQL}), "
+            f"timetable AS (WITH timetable AS {fetched['timetable']} {MERGE_TIMETABLE_REFETCH_SQL}) SELECT * FROM ({FINDINGS_TABLE_SQL}) AS f")
+
+
+AUDIT_PROGRESS_SQL = f"""WITH states AS (
+  SELECT *, 1 AS state FROM ({_findings_until("fetched_at <= TIMESTAMPTZ '2024-09-05 00:00:00+00'")}) AS earlier
+  UNION ALL SELECT *, 2 FROM ({_findings_until("fetched_at IS NOT NULL")}) AS later
+)
+SELECT rule, department, code, year, role, teacher_id, CASE sum(state) WHEN 1 THEN 'resolved' WHEN 2 THEN 'new' ELSE 'open' END AS status
+FROM states GROUP BY ALL"""
+
+_NOTICE_FIELDS = [n for n in _columns(TIMETABLE_FIELDS) if n not in ("event_id", "fetched_at", "source_feed")]
+TIMETABLE_CHANGE_NOTICES_SQL = f"""WITH versions AS (
+  SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY fetched_at) AS version FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id, fetched_at ORDER BY source_feed) AS rn FROM timetable) WHERE rn = 1
+),
+pairs AS (
+  SELECT b AS now, a AS before, list_distinct(list_filter(list_concat({id_list('a.teacher_ids')}, {id_list('b.teacher_ids')}), lambda i: i IS NOT NULL)) AS told
+  FROM versions a JOIN versions b ON a.event_id = b.event_id AND b.version = a.version + 1
+),
+changes AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT told, now.event_id AS event_id, now.fetched_at AS changed_at, '{c}' AS field, CAST(before.{c} AS VARCHAR) AS old_value, "
+    f"CAST(now.{c} AS VARCHAR) AS new_value FROM pairs WHERE before.{c} IS DISTINCT FROM now.{c}" for c in _NOTICE_FIELDS
+) + """
+)
+SELECT unnest(CASE WHEN len(told) > 0 THEN told ELSE [NULL] END) AS teacher_id, event_id, changed_at, field, old_value, new_value FROM changes"""
+
+ROSTER_CORRECTIONS_SQL = f"""WITH {_FIRST_VERSIONS_CTE},
+live AS (SELECT *, {id_list('teacher_ids')} AS ids FROM ({MERGE_TIMETABLE_REFETCH_SQL}) WHERE cancelled IS DISTINCT FROM 'A'),
+scheduled AS (
+  SELECT department, code, year, event_type, list_sort(list(DISTINCT id)) AS ids
+  FROM (SELECT *, unnest(ids) AS id FROM live) WHERE id IS NOT NULL GROUP BY 1, 2, 3, 4
+),
+declared AS (
+""" + "\n  UNION ALL ".join(
+    f"SELECT department, code, year, '{role}' AS role, '{kind}' AS kind, "
+    f"coalesce(list_sort(list_distinct(list_filter({id_list(role + '_ids')}, lambda i: i IS NOT NULL))), []) AS ids FROM first_versions"
+    for role, kind in (("lecture", "Př"), ("exercise", "Cv"), ("seminar", "Se"))
+) + """
+)
+SELECT d.department, d.code, d.year, d.role, d.ids AS declared_ids, s.ids AS proposed_ids
+FROM declared d JOIN scheduled s ON s.department = d.department AND s.code = d.code AND s.year = d.year AND s.event_type = d.kind
+WHERE d.ids <> s.ids"""
+
+KEY_TEXT = "department || '/' || code"
+SORTED_AUDIT_REPORTS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{n}' AS report, row_number() OVER (ORDER BY {'code' if n in UNLISTED_REPORTS else KEY_TEXT}, department) AS line, "
+    f"department, code FROM ({s}) AS r_{n}" for n, s, _ in _report_sqls())
