@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rosterlens.llm.common import in_small_batches, thrifty, worker_cache
-from rosterlens.llm.pretokens import encoded_chunks, pieces
+from rosterlens.llm.pretokens import LONGEST, encoded_chunks, pieces
 
 #: Letters that stand for the 256 bytes; none has a meaning for sentencepiece.
 LETTERS = {byte: chr(0x4E00 + byte) for byte in range(256)}
@@ -76,11 +76,13 @@ class ByteBpe:
     def _chunks(self, chunks: list[str]) -> list[bytes]:
         """Ids of each chunk; the cache holds its pieces too, by their bytes."""
         cache, parts = self.cache, [[p.encode("utf-8", "surrogatepass") for p in pieces(c)] for c in chunks]
-        new = list({p: None for part in parts for p in part if p not in cache})
+        own = {p: cache.get(p) for part in parts for p in part}
+        own |= {p: struct.pack("<I", self.whole[p]) for p, ids in own.items() if ids is None and p in self.whole}
+        new = [p for p, ids in own.items() if ids is None]
         for p, ids in zip(new, self.model.encode([p.decode("latin-1").translate(LETTERS) for p in new], num_threads=1), strict=True):
-            rank = self.whole.get(p)
-            cache[p] = struct.pack(f"<{len(ids)}I", *ids) if rank is None else struct.pack("<I", rank)
-        return [b"".join([cache[p] for p in part]) for part in parts]
+            own[p] = struct.pack(f"<{len(ids)}I", *ids)
+        cache.update((p, own[p]) for p in new if len(p) <= LONGEST)
+        return [b"".join([own[p] for p in part]) for part in parts]
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -120,6 +122,25 @@ def with_token_ids(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
     return in_small_batches(docs).withColumn("token_ids", encode("text"))
 
 
+def with_checked_token_ids(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
+    """Add ``token_ids`` as :func:`with_token_ids` does, and ``intact``: whether they decode to the text's bytes.
+
+    Both come from one pass in Python, so the ids don't travel twice.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    @F.pandas_udf("token_ids binary, intact boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = _encoder(shared.value)
+        for texts in thrifty(batches):
+            ids = [own.encode(t or "") for t in texts]
+            intact = [own.decode(i) == (t or "").encode("utf-8", "surrogatepass") for i, t in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"token_ids": pd.Series(ids, dtype=object), "intact": pd.Series(intact, dtype=bool)})
+
+    rest = [F.col(f"`{c}`") for c in docs.columns if c not in ("token_ids", "intact")]
+    return in_small_batches(docs).select(*rest, encode("text").alias("__ids")).select(*rest, "__ids.*")
+
+
 def with_decoded(docs: DataFrame, ranks: list[bytes]) -> DataFrame:
     """Add ``decoded`` (binary): the bytes that ``token_ids`` stand for."""
     shared = docs.sparkSession.sparkContext.broadcast(ranks)

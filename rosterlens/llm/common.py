@@ -6,6 +6,7 @@ Arrow batch of texts at a time.
 
 from __future__ import annotations
 
+import ctypes
 import re
 import sys
 import types
@@ -86,7 +87,7 @@ def in_small_batches(texts: DataFrame) -> DataFrame:
 
 
 def thrifty(batches: Iterator) -> Iterator:
-    """The batches of a task, giving memory that Arrow holds unused back after each.
+    """The batches of a task, giving memory that is held unused back: Arrow's after each, the allocator's at the end.
 
     Python workers outlive their tasks; what they keep would count against the
     executor while it runs other stages.
@@ -95,6 +96,9 @@ def thrifty(batches: Iterator) -> Iterator:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc only
+    if trim:
+        trim(0)
 
 
 def key_bitmap(keys: DataFrame, key: str, bits: int = 26) -> DataFrame:

@@ -162,10 +162,10 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     a group is named; a group without any other has a null component_id and
     its rows count as kept. Columns other than doc_id and text are ignored.
     """
-    text = in_small_batches(docs).select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sketches = written(text.mapInPandas(_sketch, f"doc_id {id_type}, text_key bigint, n_shingles bigint, registers binary"),
-                       "near-sketches")
+    # ids pass through pandas as text: next to a null, it would turn whole numbers into floats
+    text = in_small_batches(docs).select(F.col("doc_id").cast("string").alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    sketches = text.mapInPandas(_sketch, "doc_id string, text_key bigint, n_shingles bigint, registers binary")
+    sketches = written(sketches.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType)), "near-sketches")
     reps = sketches.filter("n_shingles > 0").dropDuplicates(["text_key"]).select(F.col("text_key").alias("key"), "registers")
     pairs = written(_candidate_pairs(reps), "near-pairs")
 

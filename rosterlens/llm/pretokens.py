@@ -20,6 +20,8 @@ _SPLIT = regex.compile(PATTERN.replace(r"[^\s", f"[^{_SPACE}").replace(r"\s+", f
 _CUT = re.compile(r" (?=\S)")
 #: Entries of a worker's cache; a full cache starts anew, which costs time only.
 CACHE = 150_000
+#: Longer chunks aren't kept, so that a full cache takes tens of megabytes whatever the texts.
+LONGEST = 64
 
 
 def pieces(text: str) -> list[str]:
@@ -43,5 +45,6 @@ def encoded_chunks(text: str, cache: dict, encode: Callable[[list[str]], list])
         if len(cache) > CACHE:
             cache.clear()
         missing = list({c: None for c in chunks if c not in cache})
-        cache.update(zip(missing, encode(missing), strict=True))
-        return [cache[c] for c in chunks]
+        new = dict(zip(missing, encode(missing), strict=True))
+        cache.update((c, ids) for c, ids in new.items() if len(c) <= LONGEST)
+        return [new[c] if c in new else cache[c] for c in chunks]

@@ -123,16 +123,16 @@ def with_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS) -> DataFram
     targets = written(source_targets(sizes, weights), "mix-targets")
     plan = written(_whole_copies(classes, targets, _multipliers(classes, targets)), "mix-copies")
 
-    same = [F.col("source").eqNullSafe(F.col("own")), F.col("size") == F.col("own_size")]
+    same = [F.col("source").eqNullSafe(F.col("__own")), F.col("size") == F.col("__own_size")]
     first = F.coalesce(F.sum("n").over(Window.partitionBy("source", "size").orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranks = parts.withColumn("first", first).select("source", "size", F.col("__part").alias("own_part"), "first")
-    plan = ranks.join(plan.withColumnsRenamed({"source": "own", "size": "own_size"}), same).drop("source", "size")
-    rows = rows.join(plan, [*same, F.col("__part") == F.col("own_part")])
+    ranks = parts.withColumn("__first", first).select("source", "size", F.col("__part").alias("__own_part"), "__first")
+    plan = ranks.join(plan.withColumnsRenamed({"source": "__own", "size": "__own_size", "n": "__n"}), same).drop("source", "size")
+    rows = rows.join(plan, [*same, F.col("__part") == F.col("__own_part")])
     order = Window.partitionBy("source", "size", "__part").orderBy(F.xxhash64("doc_id", "text"), "doc_id")
-    rank = F.col("first") + F.row_number().over(order)
-    base = F.floor(F.col("copies") / F.col("n"))
-    copies = base + (rank <= F.col("copies") - base * F.col("n")).cast("int")
-    return rows.withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(copies).cast("int")).drop("own", "own_size", "own_part", "__part", "first", "n")
+    rank = F.col("__first") + F.row_number().over(order)
+    base = F.floor(F.col("copies") / F.col("__n"))
+    copies = base + (rank <= F.col("copies") - base * F.col("__n")).cast("int")
+    return rows.withColumn("copies", F.when(F.col("size") == 0, 1).otherwise(copies).cast("int")).drop("__own", "__own_size", "__own_part", "__part", "__first", "__n")
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
