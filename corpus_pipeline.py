@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterlens.llm.byte_bpe import read_ranks, with_decoded, with_token_ids
+from rosterlens.llm.byte_bpe import read_ranks, with_checked_token_ids
 from rosterlens.llm.common import written
 from rosterlens.llm.near_duplicates import without_near_duplicates
 from rosterlens.llm.repeated_passages import without_repeated_passages
@@ -20,6 +20,8 @@ from rosterlens.llm.toxicity import fit_toxicity, with_toxicity
 
 #: Passages of about fifty words are removed where they repeat.
 PASSAGE_BYTES = 250
+#: Stands for a written U+FFFD for a moment; Unicode reserves these code points for such uses, so texts don't hold them.
+WRITTEN_SIGN = "\ufdd0\ufdd1"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -37,8 +39,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
     """Cut passages that repeat out of the texts; documents of which nothing is left go."""
     cut = without_repeated_passages(docs, PASSAGE_BYTES)
     changed = F.col("n_removed") > 0
-    # a passage may begin or end within a character, whose other bytes then go too
-    text = F.when(changed, F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("\ufffd"), F.lit(""))).otherwise(F.col("text"))
+    # a passage may begin or end within a character, whose other bytes then go too; replacement signs that the author wrote stay
+    kept = F.replace(F.col("kept").cast("string"), F.lit("\ufffd"), F.lit(WRITTEN_SIGN))
+    kept = F.replace(F.replace(F.make_valid_utf8(kept), F.lit("\ufffd"), F.lit("")), F.lit(WRITTEN_SIGN), F.lit("\ufffd"))
+    text = F.when(changed, kept).otherwise(F.col("text"))
     cut = cut.withColumn("text", text).filter(~changed | (F.length(F.trim("text")) > 0))
     size = F.when(changed, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cut.withColumn("n_chars", size).select(docs.columns)
@@ -53,10 +57,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of each text, and whether they decode to the same bytes."""
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    both = with_decoded(with_token_ids(docs, ranks), ranks)
-    intact = F.col("decoded") == F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return both.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids",
-                       intact.alias("intact"))
+    encoded = with_checked_token_ids(docs, ranks)
+    return encoded.select("doc_id", "lang", "source", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"), "token_ids", "intact")
 
 
 STAGES = [
