@@ -646,7 +646,7 @@ def ingest_timetable_csv(spark: SparkSession, csv_folder: str, output: str | Non
     from rosterlens.schemas import TIMETABLE
     from rosterlens.sources.csvfeeds import land, read_feed_csv
 
-    return land(read_feed_csv(spark, csv_folder, TIMETABLE), _out(spark, output, "landed-timetable"))
+    return land(spark, read_feed_csv(spark, csv_folder, TIMETABLE), _out(spark, output, "landed-timetable"))
 
 
 def ingest_catalogue_csv(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
@@ -654,14 +654,14 @@ def ingest_catalogue_csv(spark: SparkSession, csv_folder: str, output: str | Non
     from rosterlens.schemas import CATALOGUE
     from rosterlens.sources.csvfeeds import land, read_feed_csv
 
-    return land(read_feed_csv(spark, csv_folder, CATALOGUE), _out(spark, output, "landed-catalogue"))
+    return land(spark, read_feed_csv(spark, csv_folder, CATALOGUE), _out(spark, output, "landed-catalogue"))
 
 
 def ingest_teacher_codebook(spark: SparkSession, csv_folder: str, output: str | None = None) -> DataFrame:
     """Land the codebook export (``,`` CSV) and expose id, name and label."""
     from rosterlens.sources.csvfeeds import CODEBOOK_CSV_SCHEMA, land, read_feed_csv, teacher_labels
 
-    landed = land(read_feed_csv(spark, csv_folder, CODEBOOK_CSV_SCHEMA, sep=","),
+    landed = land(spark, read_feed_csv(spark, csv_folder, CODEBOOK_CSV_SCHEMA, sep=","),
                   _out(spark, output, "landed-codebook"))
     return teacher_labels(landed)
 

@@ -24,9 +24,15 @@ TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 def read_feed_csv(spark: SparkSession, paths: str | Sequence[str], schema: T.StructType,
                   sep: str = ";") -> DataFrame:
-    """One row per CSV record, typed by ``schema``; no inference, no trimming."""
+    """One row per CSV record, typed by ``schema``; no inference, no trimming.
+
+    The rows belong to a session of their own in which names are
+    case-sensitive, so a header that differs in case only fails as well.
+    """
+    exact = spark.newSession()
+    exact.conf.set("spark.sql.caseSensitive", "true")
     reader = (
-        spark.read.schema(schema)
+        exact.read.schema(schema)
         .option("header", True)
         .option("sep", sep)
         .option("quote", '"')
@@ -57,10 +63,10 @@ def write_feed_csv(df: DataFrame, path: str, sep: str = ";", mode: str = "errori
      .csv(path))
 
 
-def land(df: DataFrame, path: str) -> DataFrame:
+def land(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write a landed table as Parquet and return it read back from storage."""
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 CODEBOOK_CSV_SCHEMA = T.StructType([

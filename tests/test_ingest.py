@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import types as T
 
-from rosterlens.sources.csvfeeds import read_feed_csv, write_feed_csv
+from rosterlens.sources.csvfeeds import land, read_feed_csv, write_feed_csv
 
 SCHEMA = T.StructType([
     T.StructField("id", T.LongType()),
@@ -33,3 +33,11 @@ def test_header_mismatch_between_files_fails(spark, scratch):
     open(f"{folder}/b.csv", "w").write('code;id;note\n"a";1;"b"\n')
     with pytest.raises(Exception):
         read_feed_csv(spark, scratch, SCHEMA).collect()
+
+
+def test_header_that_differs_in_case_only_fails(spark, scratch):
+    folder = scratch.replace("file:", "", 1)
+    os.makedirs(folder)
+    open(f"{folder}/a.csv", "w").write('id;Code;note\n1;"a";"b"\n')  # a made-up export
+    with pytest.raises(Exception, match="header"):
+        land(spark, read_feed_csv(spark, scratch, SCHEMA), f"{scratch}-landed")
