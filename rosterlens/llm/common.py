@@ -29,14 +29,14 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _STEP = 0x9E3779B97F4A7C15
 
 
-def written(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` below the session's shared folder and read it back.
+def written(df: DataFrame, purpose: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` below the session's shared folder, with Parquet ``options``, and read it back.
 
     It cuts the lineage: later jobs read files that every executor sees, so a
     lost executor costs its running tasks only.
     """
     folder = new_run_folder(df.sparkSession, purpose)
-    df.write.parquet(folder)
+    df.write.options(**options or {}).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 

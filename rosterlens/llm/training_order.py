@@ -1,9 +1,10 @@
 """Token sequences in training order, as binary shards of fixed stride.
 
-Documents become sequences of at most 512 token ids. A keyed permutation gives
-every sequence its place in the whole training order, with neither a shuffle of
-a list nor a table of places: a Feistel network mixes the number of the
-sequence, and a result beyond the last place is mixed again until it fits.
+Each task packs the token ids of its documents end to end, with an end mark
+after each document, and cuts them into sequences of 512. A keyed permutation
+gives every sequence its place in the whole training order, with neither a
+shuffle of a list nor a table of places: a Feistel network mixes the number of
+the sequence, and a result beyond the last place is mixed again until it fits.
 Range partitions then write the shards. Each place takes the same number of
 bytes, so a reader finds place i in shard ``i // shard_rows`` at byte
 ``i % shard_rows * stride`` and may resume anywhere.
@@ -13,22 +14,47 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import regex
+import tiktoken
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from rosterlens.llm.byte_bpe import read_ranks, with_token_ids
-from rosterlens.llm.common import mixed, thrifty, written
+from rosterlens.llm.byte_bpe import read_ranks
+from rosterlens.llm.common import in_small_batches, mixed, thrifty, worker_cache, written
 from rosterlens.session import new_run_folder
 
-#: Tokens of a place, places of a shard, and the id that fills up short sequences (one past the vocabulary).
-LENGTH, SHARD_ROWS, FILL = 512, 65536, 50256
+#: Tokens of a place, and places of a shard.
+LENGTH, SHARD_ROWS = 512, 65536
 KEY, ROUNDS = 20240229, 6
+#: The split pattern for the rank library. Runs don't backtrack, so their length is no matter.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
+#: Blanks before a word do backtrack; the library's stack holds about a million of them.
+MANY = 100_000
+_MANY_BLANKS = regex.compile(rf"\p{{White_Space}}{{{MANY},}}+(?=.)", regex.DOTALL)
+
+
+def encoder(ranks: list[bytes]) -> Callable[[str], np.ndarray]:
+    """The worker's function from a text to its token ids (unsigned 16-bit), built once."""
+    held = worker_cache("rank-library")
+    if held.get("ranks") != ranks:
+        own = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={t: i for i, t in enumerate(ranks)}, special_tokens={})
+        held.update(ranks=ranks, library=own)
+    library = held["library"]
+
+    def encode(text: str) -> np.ndarray:
+        # The last blank of a run belongs to the word after it, so the text may be cut before that blank.
+        cuts = [m.end() - 1 for m in _MANY_BLANKS.finditer(text)] if len(text) > MANY else []
+        parts = [text[i:j] for i, j in zip([0, *cuts], [*cuts, len(text)], strict=True)]
+        return np.concatenate([np.array(library.encode_ordinary(part), "<u2") for part in parts])
+
+    return encode
 
 
 def places(number: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
@@ -46,27 +72,47 @@ def places(number: np.ndarray, total: int, key: int = KEY) -> np.ndarray:
     return place.astype(np.int64)
 
 
-def _sequences(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        piece, number = TaskContext.get().partitionId(), 0
+def _sequences(ranks, length: int):
+    """Pack a task's documents into full sequences; only its last one may be short."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, end = encoder(ranks.value), np.array([len(ranks.value)], "<u2")
+        piece, number, filled, open_ids, open_spans = TaskContext.get().partitionId(), 0, 0, [], []
+
+        def rows(done: list[tuple]) -> pa.RecordBatch:
+            nonlocal number
+            number += len(done)
+            return pa.RecordBatch.from_arrays([
+                pa.array([piece] * len(done), pa.int32()), pa.array(range(number - len(done), number), pa.int64()),
+                pa.array([ids for ids, _ in done], pa.binary()), pa.array([spans for _, spans in done], spans_type),
+            ], ["piece", "number", "ids", "spans"])
+
         for batch in thrifty(batches):
-            out = []
-            for doc_id, data in zip(batch["doc_id"], batch["token_ids"], strict=True):
-                ids = np.frombuffer(data, "<u4").astype("<u2")
-                for part, at in enumerate(range(0, len(ids), length)):
-                    out.append((piece, number, doc_id, part, ids[at:at + length].tobytes()))
-                    number += 1
-            yield pd.DataFrame(out, columns=["piece", "number", "doc_id", "part", "ids"])
+            spans_type = pa.list_(pa.struct([
+                ("doc_id", batch.schema.field("doc_id").type), ("part", pa.int32()), ("start", pa.int32()), ("n_tokens", pa.int32())]))
+            done = []
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist(), strict=True):
+                ids, at, part = np.concatenate([encode(text), end]), 0, 0
+                while at < len(ids):
+                    taken = ids[at:at + length - filled]
+                    open_ids.append(taken.tobytes())
+                    open_spans.append({"doc_id": doc_id, "part": part, "start": filled, "n_tokens": len(taken)})
+                    at, part, filled = at + len(taken), part + 1, filled + len(taken)
+                    if filled == length:
+                        done.append((b"".join(open_ids), open_spans))
+                        filled, open_ids, open_spans = 0, [], []
+            yield rows(done)
+        if filled:
+            yield rows([(b"".join(open_ids), open_spans)])
 
     return run
 
 
-def _write_shards(folder: str, length: int, shard_rows: int):
+def _write_shards(folder: str, stride: int, fill: bytes):
     """Write each shard under a name of its own attempt, then rename it: a repeated task leaves the same file."""
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
-        fill = np.full(length, FILL, "<u2").tobytes()
         shard, file, name, attempt = None, None, "", ""
 
         def close() -> None:
@@ -75,46 +121,58 @@ def _write_shards(folder: str, length: int, shard_rows: int):
                 store.move(attempt, name)
 
         for batch in thrifty(batches):
-            for own, rows in batch.groupby("shard", sort=True):
+            for own, ids in zip(batch["shard"].to_pylist(), batch["ids"].to_pylist(), strict=True):
                 if own != shard:
                     close()
                     shard, name = own, f"{root}/shard-{own:06d}.bin"
                     attempt = f"{name}.{uuid.uuid4().hex}"
-                    file = store.open_output_stream(attempt)
-                file.write(b"".join([ids + fill[len(ids):] for ids in rows["ids"]]))
-            yield batch.assign(n_tokens=batch["ids"].str.len() // 2, offset=batch["place"] % shard_rows * 2 * length).drop(columns="ids")
+                    file = store.open_output_stream(attempt, buffer_size=1 << 20)
+                file.write(ids + fill * ((stride - len(ids)) // 2))
+            yield batch.select(["place", "shard", "spans"])
         close()
 
     return run
 
 
 def training_shards(docs: DataFrame, ranks: list[bytes], folder: str, length: int = LENGTH, shard_rows: int = SHARD_ROWS) -> DataFrame:
-    """Write the documents' sequences to ``folder`` in training order and say where each one is.
-
-    Returns a row for each sequence: doc_id, part (its number within the
-    document), n_tokens, place, shard and offset (bytes). Null and empty texts
-    have no sequence. Ids are little-endian unsigned 16-bit integers.
+    """Write the documents' tokens to ``folder`` in training order and say where each document is.
+
+    Returns a row for each document and sequence that holds some of it: doc_id,
+    part (from 0, in the order of the text), place, shard, n_tokens and offset
+    (bytes into the shard). A document's parts together are its ids and the end
+    mark, which is the first id beyond the vocabulary and also fills up short
+    sequences. Ids are little-endian unsigned 16-bit integers; a vocabulary
+    that needs more is refused. Null and empty texts take no place, repeated
+    rows are written as often as they occur, a null doc_id stays null, other
+    columns are left out, and an empty table gives no shard.
     """
+    if len(ranks) >= 1 << 16:
+        raise ValueError(f"{len(ranks)} token ids and an end mark don't fit into 16 bits")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    tokens = with_token_ids(docs.select("doc_id", "text"), ranks).select("doc_id", "token_ids")
-    rows = tokens.mapInPandas(_sequences(length), f"piece int, number bigint, doc_id {id_type}, part int, ids binary")
-    rows = written(rows, "order-sequences")
+    spans = f"spans array<struct<doc_id: {id_type}, part: int, start: int, n_tokens: int>>"
+    texts = in_small_batches(docs.select("doc_id", "text").filter("text != ''"))
+    packed = texts.mapInArrow(_sequences(docs.sparkSession.sparkContext.broadcast(ranks), length), f"piece int, number bigint, ids binary, {spans}")
+    # Level 9 takes a sixth less space than Spark's own choice, and little time beside the encoding.
+    rows = written(packed, "order-sequences", {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"})
     counts = rows.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))  # one row for each partition that was read
     before = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    starts = counts.select("piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
     total = rows.count()
 
     @F.pandas_udf("bigint")
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(places(number.to_numpy(), total))
 
-    placed = rows.join(F.broadcast(starts), "piece").select("doc_id", "part", "ids", place(F.col("start") + F.col("number")).alias("place"))
+    placed = rows.join(F.broadcast(starts), "piece").select("ids", "spans", place(F.col("before") + F.col("number")).alias("place"))
     placed = placed.withColumn("shard", F.floor(F.col("place") / shard_rows).cast("int"))
     ranged = placed.repartitionByRange(max(1, -(-total // shard_rows)), "shard").sortWithinPartitions("place")
-    fs_, root = fs.FileSystem.from_uri(folder)
-    fs_.create_dir(root)
-    result = f"doc_id {id_type}, part int, place bigint, shard int, n_tokens int, offset bigint"
-    return written(ranged.mapInPandas(_write_shards(folder, length, shard_rows), result), "order-places")
+    store, root = fs.FileSystem.from_uri(folder)
+    store.create_dir(root)
+    stride, fill = 2 * length, len(ranks).to_bytes(2, "little")
+    shards = written(ranged.mapInArrow(_write_shards(folder, stride, fill), f"place bigint, shard int, {spans}"), "order-places")
+    return shards.select("place", "shard", F.explode("spans").alias("span")).select(
+        "span.doc_id", "span.part", "place", "shard", "span.n_tokens",
+        (F.col("place") % shard_rows * stride + 2 * F.col("span.start")).alias("offset"))
 
 
 def ordered_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

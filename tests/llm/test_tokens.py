@@ -6,13 +6,14 @@ import os
 import random
 
 import numpy as np
+import pytest
 import tiktoken
 from tokenizers import Tokenizer
 
 from rosterlens.llm.byte_bpe import ByteBpe, read_ranks, token_digests, with_decoded, with_token_ids
 from rosterlens.llm.pretokens import PATTERN
 from rosterlens.llm.token_counts import Merges, with_token_count
-from rosterlens.llm.training_order import places, training_shards
+from rosterlens.llm.training_order import encoder, places, training_shards
 from tests.llm.rows import DOCUMENTS, documents
 
 FOLDER = os.environ.get("TOKENIZER_DIR", "")
@@ -57,15 +58,38 @@ def test_places_are_a_permutation():
     assert places(np.arange(100), 100, key=1).tolist() != places(np.arange(100), 100, key=2).tolist()
 
 
-def test_shards_hold_each_sequence_at_its_place(spark, scratch):
+def test_shards_hold_each_document_at_its_places(spark, scratch):
     ranks = read_ranks(RANKS)
     docs = documents(spark).filter("doc_id is not null").dropDuplicates(["doc_id"])
     found = training_shards(docs, ranks, scratch, length=16, shard_rows=100).collect()
-    assert sorted(r.place for r in found) == list(range(len(found)))
-    own, text = ByteBpe(ranks), {r.doc_id: r.text for r in docs.collect()}
     path = scratch.removeprefix("file://")
     shards = {r.shard: open(f"{path}/shard-{r.shard:06d}.bin", "rb").read() for r in found}
-    for r in found:
-        ids = np.frombuffer(shards[r.shard][r.offset:r.offset + 2 * r.n_tokens], "<u2")
-        assert ids.tolist() == np.frombuffer(own.encode(text[r.doc_id]), "<u4")[16 * r.part:16 * r.part + 16].tolist()
-    assert sum(map(len, shards.values())) == 32 * len(found)
+    taken = {(r.shard, r.offset + 2 * i) for r in found for i in range(r.n_tokens)}
+    assert len(taken) == sum(r.n_tokens for r in found)
+    own, held = ByteBpe(ranks), {}
+    for r in sorted(found, key=lambda r: r.part):
+        assert r.shard == r.place // 100 and r.offset // 32 == r.place % 100
+        held[r.doc_id] = held.get(r.doc_id, b"") + shards[r.shard][r.offset:r.offset + 2 * r.n_tokens]
+    end = len(ranks)
+    assert {d: np.frombuffer(ids, "<u2").tolist() for d, ids in held.items()} == {
+        r.doc_id: [*np.frombuffer(own.encode(r.text), "<u4").tolist(), end] for r in docs.collect() if r.text}
+    places_used = {r.place for r in found}
+    assert places_used == set(range(len(places_used))) and sum(map(len, shards.values())) == 32 * len(places_used)
+    rest = {np.frombuffer(data, "<u2")[i // 2] for s, data in shards.items() for i in range(0, len(data), 2) if (s, i) not in taken}
+    assert rest <= {end}
+
+
+def test_training_order_keeps_large_ids_beside_nulls_and_refuses_wide_vocabularies(spark, scratch):
+    ranks = read_ranks(RANKS)
+    docs = spark.createDataFrame([(2**60 + 1, "a b"), (None, "c"), (2**60 + 3, "d"), (4, None), (5, "")], "doc_id bigint, text string")
+    assert {r.doc_id for r in training_shards(docs, ranks, scratch).collect()} == {2**60 + 1, None, 2**60 + 3}
+    assert training_shards(docs.limit(0), ranks, scratch).count() == 0
+    with pytest.raises(ValueError, match="16 bits"):
+        training_shards(docs, [b""] * 65536, scratch)
+
+
+def test_training_ids_are_those_of_the_model():
+    ranks = read_ranks(RANKS)
+    own, encode = ByteBpe(ranks), encoder(ranks)
+    long_runs = [" " * 1_500_000 + "x y", "\n" * 120_000 + " z" + " " * 100_000, "^" * 1_200_000]
+    assert all(encode(t).tolist() == np.frombuffer(own.encode(t), "<u4").tolist() for t in odd_texts() + long_runs)
