@@ -21,6 +21,7 @@ import pandas as pd
 import pyarrow as pa
 import regex
 import tiktoken
+import zstandard
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,6 +34,8 @@ from rosterlens.session import new_run_folder
 #: Tokens of a place, and places of a shard.
 LENGTH, SHARD_ROWS = 512, 65536
 KEY, ROUNDS = 20240229, 6
+#: Sequences that the shuffle's compression dictionary is trained on, and its bytes.
+SAMPLE, DICTIONARY = 4000, 1 << 17
 #: The split pattern for the rank library. Runs don't backtrack, so their length is no matter.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
 #: Blanks before a word do backtrack; the library's stack holds about a million of them.
@@ -108,11 +111,21 @@ def _sequences(ranks, length: int):
     return run
 
 
-def _write_shards(folder: str, stride: int, fill: bytes):
+def _dictionary(rows: DataFrame) -> zstandard.ZstdCompressionDict:
+    """What some sequences have in common, so that each can be packed by itself for the shuffle."""
+    sample = [bytes(r.ids) for r in rows.select("ids").limit(SAMPLE).collect()]
+    try:
+        return zstandard.train_dictionary(DICTIONARY, sample)
+    except zstandard.ZstdError:  # too few sequences to learn from
+        return zstandard.ZstdCompressionDict(b"", zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _write_shards(folder: str, stride: int, fill: bytes, shared: bytes):
     """Write each shard under a name of its own attempt, then rename it: a repeated task leaves the same file."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
+        unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(shared)).decompress
         shard, file, name, attempt = None, None, "", ""
 
         def close() -> None:
@@ -121,7 +134,8 @@ def _write_shards(folder: str, stride: int, fill: bytes):
                 store.move(attempt, name)
 
         for batch in thrifty(batches):
-            for own, ids in zip(batch["shard"].to_pylist(), batch["ids"].to_pylist(), strict=True):
+            for own, packed in zip(batch["shard"].to_pylist(), batch["packed"].to_pylist(), strict=True):
+                ids = unpack(packed)
                 if own != shard:
                     close()
                     shard, name = own, f"{root}/shard-{own:06d}.bin"
@@ -163,13 +177,20 @@ def training_shards(docs: DataFrame, ranks: list[bytes], folder: str, length: in
     def place(number: pd.Series) -> pd.Series:
         return pd.Series(places(number.to_numpy(), total))
 
-    placed = rows.join(F.broadcast(starts), "piece").select("ids", "spans", place(F.col("before") + F.col("number")).alias("place"))
+    shared = _dictionary(rows).as_bytes()
+
+    @F.pandas_udf("binary")
+    def packed_ids(ids: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared)).compress
+        return ids.map(pack)
+
+    placed = rows.join(F.broadcast(starts), "piece").select(packed_ids("ids").alias("packed"), "spans", place(F.col("before") + F.col("number")).alias("place"))
     placed = placed.withColumn("shard", F.floor(F.col("place") / shard_rows).cast("int"))
     ranged = placed.repartitionByRange(max(1, -(-total // shard_rows)), "shard").sortWithinPartitions("place")
     store, root = fs.FileSystem.from_uri(folder)
     store.create_dir(root)
     stride, fill = 2 * length, len(ranks).to_bytes(2, "little")
-    shards = written(ranged.mapInArrow(_write_shards(folder, stride, fill), f"place bigint, shard int, {spans}"), "order-places")
+    shards = written(ranged.mapInArrow(_write_shards(folder, stride, fill, shared), f"place bigint, shard int, {spans}"), "order-places")
     return shards.select("place", "shard", F.explode("spans").alias("span")).select(
         "span.doc_id", "span.part", "place", "shard", "span.n_tokens",
         (F.col("place") % shard_rows * stride + 2 * F.col("span.start")).alias("offset"))
