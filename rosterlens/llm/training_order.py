@@ -36,6 +36,8 @@ LENGTH, SHARD_ROWS = 512, 65536
 KEY, ROUNDS = 20240229, 6
 #: Sequences that the shuffle's compression dictionary is trained on, and its bytes.
 SAMPLE, DICTIONARY = 4000, 1 << 17
+#: Zstandard's level for the written and the shuffled sequences: a sixth smaller than at level 3, in little time beside the encoding.
+LEVEL = 9
 #: The split pattern for the rank library. Runs don't backtrack, so their length is no matter.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s+"""
 #: Blanks before a word do backtrack; the library's stack holds about a million of them.
@@ -115,7 +117,7 @@ def _dictionary(rows: DataFrame) -> zstandard.ZstdCompressionDict:
     """What some sequences have in common, so that each can be packed by itself for the shuffle."""
     sample = [bytes(r.ids) for r in rows.select("ids").limit(SAMPLE).collect()]
     try:
-        return zstandard.train_dictionary(DICTIONARY, sample)
+        return zstandard.train_dictionary(DICTIONARY, sample, level=LEVEL)
     except zstandard.ZstdError:  # too few sequences to learn from
         return zstandard.ZstdCompressionDict(b"", zstandard.DICT_TYPE_RAWCONTENT)
 
@@ -166,8 +168,7 @@ def training_shards(docs: DataFrame, ranks: list[bytes], folder: str, length: in
     spans = f"spans array<struct<doc_id: {id_type}, part: int, start: int, n_tokens: int>>"
     texts = in_small_batches(docs.select("doc_id", "text").filter("text != ''"))
     packed = texts.mapInArrow(_sequences(docs.sparkSession.sparkContext.broadcast(ranks), length), f"piece int, number bigint, ids binary, {spans}")
-    # Level 9 takes a sixth less space than Spark's own choice, and little time beside the encoding.
-    rows = written(packed, "order-sequences", {"compression": "zstd", "parquet.compression.codec.zstd.level": "9"})
+    rows = written(packed, "order-sequences", {"compression": "zstd", "parquet.compression.codec.zstd.level": str(LEVEL)})
     counts = rows.groupBy("piece").agg(F.count(F.lit(1)).alias("n"))  # one row for each partition that was read
     before = Window.orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("piece", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
@@ -181,7 +182,7 @@ def training_shards(docs: DataFrame, ranks: list[bytes], folder: str, length: in
 
     @F.pandas_udf("binary")
     def packed_ids(ids: pd.Series) -> pd.Series:
-        pack = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(shared)).compress
+        pack = zstandard.ZstdCompressor(LEVEL, dict_data=zstandard.ZstdCompressionDict(shared)).compress
         return ids.map(pack)
 
     placed = rows.join(F.broadcast(starts), "piece").select(packed_ids("ids").alias("packed"), "spans", place(F.col("before") + F.col("number")).alias("place"))
