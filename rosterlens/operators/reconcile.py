@@ -12,14 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], derived: Sequence[str] = ()) -> DataFrame:
     """Keep one row per key: the least by ``order_by``, ties broken by the other columns.
 
     The tie-break compares the remaining columns in table order as text by
     code point, nulls first, so the choice is deterministic whatever the
     input order or partitioning.  It is a grouped ``min`` over a struct, so
     Spark combines map-side before the shuffle instead of sorting every row
-    of a key in one task.
+    of a key in one task.  ``derived`` columns follow from the others, so
+    they come along without being compared as text.
     """
     keys = list(keys)
     order_by = list(order_by)
@@ -28,7 +29,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     tie: list[Column] = []
     carried: list[Column] = []
     for c in rest:
-        if types[c] == "string":
+        if c in derived:
+            carried.append(F.col(c).alias(c))
+        elif types[c] == "string":
             tie.append(F.col(c).alias(c))
         else:
             tie.append(F.col(c).cast("string").alias(f"__text_{c}"))

@@ -27,6 +27,21 @@ def parse_catalogue(df: DataFrame) -> DataFrame:
     return with_parsed_ids(df, ID_COLUMNS).withColumns(loads)
 
 
+def with_parsed_copies(catalogue: DataFrame) -> DataFrame:
+    """Raw catalogue rows with the parsed id lists and loads beside their texts, as ``__parsed_<column>``."""
+    loads = {_parsed(r.load): parse_int_text(r.load) for r in ROLES}
+    return with_parsed_ids(catalogue, ID_COLUMNS, {c: _parsed(c) for c in ID_COLUMNS}).withColumns(loads)
+
+
+def _parsed(column: str) -> str:
+    return f"__parsed_{column}"
+
+
+def _take_parsed(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Put the parsed copies of ``columns`` in the place of their texts and drop all copies."""
+    return df.select(*[F.col(_parsed(c) if c in columns else c).alias(c) for c in df.columns if not c.startswith(_parsed(""))])
+
+
 def active_rows(catalogue: DataFrame, timetable: DataFrame) -> DataFrame:
     """Distinct catalogue rows whose (department, code, year) occurs in the timetable.
 
@@ -46,7 +61,7 @@ def first_versions(catalogue: DataFrame) -> DataFrame:
     keyed = catalogue.filter(
         F.col("department").isNotNull() & F.col("code").isNotNull() & F.col("year").isNotNull()
     )
-    return first_per_key(keyed, SUBJECT_KEY, ["fetched_at"])
+    return first_per_key(keyed, SUBJECT_KEY, ["fetched_at"], [c for c in keyed.columns if c.startswith(_parsed(""))])
 
 
 def syllabus(catalogue: DataFrame) -> DataFrame:
@@ -89,9 +104,10 @@ def teacher_names(codebook: DataFrame) -> DataFrame:
 class AuditInputs:
     """The three audit inputs and everything derived from them, built once.
 
-    ``persist=True`` keeps the shared derived frames (parsed active rows,
-    syllabus, scheduled sets) in executor memory and disk for the duration of
-    an audit; a lost executor recomputes its blocks from lineage.
+    ``persist=True`` keeps the shared derived frames (parsed catalogue, active
+    rows, syllabus, scheduled sets) in executor memory and disk for the duration
+    of an audit; a lost executor recomputes its blocks from lineage.  Without
+    it, rows are parsed after they are chosen, so that filters reach the scan.
     """
 
     def __init__(self, catalogue: DataFrame, timetable: DataFrame, codebook: DataFrame,
@@ -110,14 +126,25 @@ class AuditInputs:
             self._cache[name] = df
         return self._cache[name]
 
+    @property
+    def parsed(self) -> DataFrame:
+        """The catalogue with parsed copies, from which a persisting audit takes active rows and syllabus."""
+        return self._keep("parsed", lambda: with_parsed_copies(self.catalogue))
+
     @property
     def active(self) -> DataFrame:
-        """Parsed active rows (raw distinct rows, then parsed, multiplicity kept)."""
-        return self._keep("active", lambda: parse_catalogue(active_rows(self.catalogue, self.timetable)))
+        """Parsed active rows (distinct by their raw texts, multiplicity kept)."""
+        if not self._persist:
+            return self._keep("active", lambda: parse_catalogue(active_rows(self.catalogue, self.timetable)))
+        columns = [*ID_COLUMNS, *[r.load for r in ROLES]]
+        return self._keep("active", lambda: _take_parsed(active_rows(self.parsed, self.timetable), columns))
 
     @property
     def syllabus(self) -> DataFrame:
-        return self._keep("syllabus", lambda: syllabus(self.catalogue))
+        """One row per subject key, with parsed rosters and the loads as text."""
+        if not self._persist:
+            return self._keep("syllabus", lambda: syllabus(self.catalogue))
+        return self._keep("syllabus", lambda: _take_parsed(first_versions(self.parsed), list(ID_COLUMNS)))
 
     @property
     def scheduled(self) -> DataFrame:

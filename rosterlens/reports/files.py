@@ -36,12 +36,6 @@ class Files:
     def rename(self, src: str, dst: str) -> bool:
         return bool(self._fs(src).rename(self._path(src), self._path(dst)))
 
-    def remove_own(self, path: str) -> None:
-        """Remove a staging folder this run created."""
-        if f"/{STAGING}/" not in path:
-            raise ValueError(f"refusing to remove {path}: not a staging folder")
-        self._fs(path).delete(self._path(path), True)
-
     def write_text(self, path: str, text: str) -> None:
         out = self._fs(path).create(self._path(path), True)
         try:

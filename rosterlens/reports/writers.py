@@ -1,8 +1,10 @@
 """Report sinks: CSV in a chosen encoding, and spreadsheet workbooks.
 
 Every report is written exactly once per call, into a hidden staging folder
-that is renamed into place when complete.  Row counts are collected with an
-``Observation`` during the write itself, so no report is computed twice.
+that is renamed into place when complete.  Row counts of Unicode reports are
+collected with an ``Observation`` during the write itself.  Reports in a
+narrower encoding are kept for a check of their characters, then written from
+what was kept.  So no report is computed twice.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ import threading
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -164,7 +167,6 @@ class ReportWriter:
         if self.format == "csv":
             rows, bad = self._write_csv(flat, staging)
             if bad:
-                self.files.remove_own(staging)
                 return Written(report, self.relative_name(report), rows, False,
                                f"report {report} holds characters {self.encoding} cannot encode")
         else:
@@ -178,20 +180,28 @@ class ReportWriter:
         return Written(report, self.relative_name(report), rows, True)
 
     def _write_csv(self, flat: DataFrame, staging: str) -> tuple[int, int]:
-        obs = Observation()
+        """Write the rows unless some hold characters that the encoding lacks; returns the counts of all and of those."""
         if self.encoding.replace("-", "").lower() in ("utf8", "utf16", "utf32"):
-            bad_char = F.lit(False)
-        else:
-            bad_char = _text_of_row(flat).rlike(unencodable_pattern(self.encoding))
-        observed = flat.observe(obs, F.count(F.lit(1)).alias("rows"), F.count_if(bad_char).alias("bad"))
+            counted = Observation()
+            self._save_csv(flat.observe(counted, F.count(F.lit(1)).alias("rows")), staging)
+            return int(counted.get.get("rows", 0)), 0
+        kept = flat.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            unencodable = _text_of_row(kept).rlike(unencodable_pattern(self.encoding))
+            rows, bad = kept.agg(F.count(F.lit(1)), F.count_if(unencodable)).first()
+            if not bad:
+                self._save_csv(kept, staging)
+            return rows, bad
+        finally:
+            kept.unpersist()
+
+    def _save_csv(self, flat: DataFrame, staging: str) -> None:
         with _java_charsets(self.spark, self.encoding):
-            (observed.write.mode("errorifexists")
+            (flat.write.mode("errorifexists")
              .option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
              .option("encoding", self.encoding)
              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
              .csv(staging))
-        metrics = obs.get
-        return int(metrics.get("rows", 0)), int(metrics.get("bad", 0))
 
     def _write_xlsx(self, report: str, flat: DataFrame, staging: str) -> int:
         manifest = materialise_workbooks(flat, staging, report, group="department")

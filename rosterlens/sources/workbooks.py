@@ -8,16 +8,20 @@ wanted columns by the header's names, not by position.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rosterlens.reports.xlsx import first_sheet_rows
 
+#: Rows that a task holds at once, whatever the number and size of its workbooks.
+ROWS_AT_ONCE = 10_000
+
 
 def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
     """One text row per data row of every workbook's first sheet; empty cells are null."""
-    columns = list(columns)
+    columns, rows_at_once = list(columns), ROWS_AT_ONCE
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
     files = (
         spark.read.format("binaryFile")
@@ -31,16 +35,12 @@ def read_workbooks(spark: SparkSession, folder: str, columns: Sequence[str]) ->
         import pandas as pd
 
         for pdf in batches:
-            out = []
             for content in pdf["content"]:
                 rows = first_sheet_rows(bytes(content))
-                header = next(rows, None)
-                if header is None:
-                    continue
-                index = {name: i for i, name in enumerate(header) if name is not None}
+                index = {name: i for i, name in enumerate(next(rows, ())) if name is not None}
                 picks = [index.get(c) for c in columns]
-                for row in rows:
-                    out.append([row[i] if i is not None and i < len(row) else None for i in picks])
-            yield pd.DataFrame(out, columns=columns, dtype=object)
+                for some in batched(rows, rows_at_once):
+                    out = [[row[i] if i is not None and i < len(row) else None for i in picks] for row in some]
+                    yield pd.DataFrame(out, columns=columns, dtype=object)
 
     return files.mapInPandas(parse, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from rosterlens import jobs
@@ -63,3 +65,22 @@ def test_shared_audit_inputs_parse_the_timetable_once(spark, data_dir):
         assert "teacher_ids" not in plan.split("InMemoryTableScan", 1)[0]
     finally:
         inputs.release()
+
+
+def test_an_audit_parses_the_catalogue_once(spark, monkeypatch):
+    from rosterlens.plans import inputs
+    from rosterlens.sources.tables import Tables
+
+    for part in ("sf0.001", "odd"):
+        t = Tables(spark, f"{os.environ['TEST_DATA_DIR']}/{part}")
+        plain = inputs.AuditInputs(t.catalogue, t.timetable, t.teacher_codebook)
+        expected = plain.active, plain.syllabus
+        parses, parse = [], inputs.with_parsed_ids
+        monkeypatch.setattr(inputs, "with_parsed_ids", lambda df, *rest: parses.append(1) or parse(df, *rest))
+        shared = inputs.AuditInputs(t.catalogue, t.timetable, t.teacher_codebook, persist=True)
+        for one, other in zip(expected, (shared.active, shared.syllabus), strict=True):
+            assert one.dtypes == other.dtypes
+            assert one.count() == other.count() and one.exceptAll(other).isEmpty()
+        assert len(parses) == 1
+        shared.release()
+        monkeypatch.undo()

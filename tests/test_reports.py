@@ -42,6 +42,7 @@ def test_windows_1250_bytes_and_unencodable_report(spark, scratch):
     failed = writer.write("bad", bad)
     assert not failed.written and "bad" in failed.error
     assert not os.path.exists(_local(f"{scratch}/bad"))
+    assert len(glob.glob(_local(f"{scratch}/**/part-*"), recursive=True, include_hidden=True)) == len(glob.glob(_local(f"{scratch}/good/part-*")))
 
 
 def test_empty_report_keeps_its_header(spark, scratch):
@@ -63,6 +64,12 @@ def test_workbooks_round_trip_and_split_sheets(spark, scratch):
     assert len(firsts) == 4
 
 
+def test_workbooks_longer_than_a_batch_lose_no_row(spark, scratch, monkeypatch):
+    monkeypatch.setattr("rosterlens.sources.workbooks.ROWS_AT_ONCE", 3)
+    materialise_workbooks(spark.range(10).selectExpr("'K' department", "id"), scratch, "ids").collect()
+    assert sorted(int(r.id) for r in read_workbooks(spark, scratch, ["id"]).collect()) == list(range(10))
+
+
 def test_workbooks_keep_every_digit_and_sign(spark, scratch):
     rows = [("K", 9007199254740993, "a\x01b"), ("K", None, "_x0041_"), ("K", 100041, None)]
     df = spark.createDataFrame(rows, "department string, id bigint, note string")
