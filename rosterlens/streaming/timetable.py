@@ -1,7 +1,7 @@
 """Structured Streaming jobs over the timetable feed as it is fetched.
 
-Each job reads fetched timetable files as a stream, keeps its progress and
-state in a checkpoint folder, and writes results so that a replayed micro-
+Each job reads fetched timetable files as a stream, keeps its progress in a
+checkpoint folder, and writes results so that a replayed micro-
 batch overwrites exactly what it wrote before.  Stopping and restarting at
 any point therefore neither loses nor repeats rows.
 
@@ -11,19 +11,16 @@ any point therefore neither loses nor repeats rows.
 * :func:`start_unlisted_alerts` raises an alert, once, for each off-syllabus
   assignment as rows arrive (stream-static joins with the syllabus).
 * :func:`start_department_counts` maintains counts of current, non-cancelled
-  events per department, year and type from +1/-1 changes of each event.
+  events per department, year and type from the changes of each event; the
+  changes written so far tell which version of an event is current.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from rosterlens.functions import contains, with_parsed_ids
 from rosterlens.plans.inputs import ASSIGNMENT_COLUMNS, teacher_names
@@ -134,68 +131,53 @@ def start_unlisted_alerts(alerts: DataFrame, table: str, checkpoint: str,
 # -------------------------------------------------------------- live counts
 
 COUNT_GROUP = ["department", "year", "event_type"]
-_STATE_SCHEMA = T.StructType([
-    T.StructField("fetched_at", T.TimestampType()),
-    T.StructField("department_feed", T.BooleanType()),
-    T.StructField("department", T.StringType()),
-    T.StructField("year", T.StringType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("counted", T.BooleanType()),
-])
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("department", T.StringType()),
-    T.StructField("year", T.StringType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("change", T.LongType()),
-])
-
-
-def _count_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per event: compare the newest arriving version with the stored one and emit count changes."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        pdf = pdf.assign(__dept=pdf["source_feed"] == "department")
-        top = pdf.sort_values(["fetched_at", "__dept"], ascending=[False, False], na_position="last").iloc[0]
-        if best is None or (top["fetched_at"], top["__dept"]) > (best["fetched_at"], best["__dept"]):
-            best = top
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and (old[0], old[1]) >= (best["fetched_at"], bool(best["__dept"])):
-        return
-    counted = best["cancelled"] != "A"
-    rows = []
-    if old is not None and old[5]:
-        rows.append((old[2], old[3], old[4], -1))
-    if counted:
-        rows.append((best["department"], best["year"], best["event_type"], 1))
-    state.update((best["fetched_at"], bool(best["__dept"]), best["department"], best["year"],
-                  best["event_type"], bool(counted)))
-    if rows:
-        yield pd.DataFrame(rows, columns=["department", "year", "event_type", "change"])
+_VERSION = ["event_id", "fetched_at", "source_feed", *COUNT_GROUP, "cancelled"]
+#: A version that became an event's current one, and the version whose place it took.
+CHANGE_SCHEMA = T.StructType([TIMETABLE[c] for c in _VERSION] + [T.StructField("before", T.StructType([TIMETABLE[c] for c in _VERSION]))])
 
 
 def department_count_changes(stream: DataFrame) -> DataFrame:
-    """+1/-1 changes of the counts as each event's current version changes."""
-    slim = stream.select("event_id", "fetched_at", "source_feed", "department", "year", "event_type", "cancelled")
-    return slim.groupBy("event_id").applyInPandasWithState(
-        _count_changes, CHANGE_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    """What the counts need to know of each arriving version."""
+    return stream.select(*_VERSION)
+
+
+def _newer(versions: DataFrame, table: str, batch_id: int) -> DataFrame:
+    """The versions that become current with a micro-batch, by comparison with those that earlier ones wrote."""
+    newest = latest_timetable(versions)
+    if batch_id == 0:
+        return newest.withColumn("before", F.lit(None).cast(CHANGE_SCHEMA["before"].dataType))
+    written = versions.sparkSession.read.schema(T.StructType([*CHANGE_SCHEMA, T.StructField("batch", T.LongType())])).parquet(table)
+    touched = versions.select(F.col("event_id").alias("__touched"))
+    known = written.filter(F.col("batch") < batch_id).select(*_VERSION).join(touched, F.col("event_id").eqNullSafe(F.col("__touched")), "left_semi")
+    before = latest_timetable(known).select(F.struct(*_VERSION).alias("before"))
+
+    def rank(version: str) -> F.Column:
+        own = [F.col(f"{version}{c}") for c in _VERSION]
+        return F.struct(own[1], own[2] == "department", *own)
+
+    return newest.join(before, F.col("event_id").eqNullSafe(F.col("before.event_id")), "left").filter(
+        F.col("before").isNull() | (rank("") > rank("before.")))
 
 
 def start_department_counts(changes: DataFrame, table: str, checkpoint: str,
                             available_now: bool = True) -> StreamingQuery:
-    writer = changes.writeStream.outputMode("append").foreachBatch(_batch_writer(table)) \
-        .option("checkpointLocation", checkpoint)
+    """Write, for each micro-batch, the events whose current version changed, with the version before."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _newer(batch, table, batch_id).write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
+
+    writer = changes.writeStream.outputMode("append").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def department_event_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Current counts: the sum of all changes per group, groups at zero omitted."""
+    """Current counts: each change adds its version and takes the one before away; groups at zero are omitted."""
+    def counted(version: str, n: int) -> F.Column:
+        live = F.when(F.col(f"{version}cancelled").eqNullSafe("A"), 0).otherwise(n)
+        return F.struct(*[F.col(f"{version}{c}").alias(c) for c in COUNT_GROUP], live.alias("change"))
+
     changes = spark.read.schema(CHANGE_SCHEMA).parquet(f"{table}/batch=*")
-    return changes.groupBy(*COUNT_GROUP).agg(F.sum("change").cast("bigint").alias("events")).filter(
+    both = F.array_compact(F.array(counted("", 1), F.when(F.col("before").isNotNull(), counted("before.", -1))))
+    return changes.select(F.inline(both)).groupBy(*COUNT_GROUP).agg(F.sum("change").cast("bigint").alias("events")).filter(
         F.col("events") > 0
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from rosterlens.plans.rules import unlisted_teachers
 from rosterlens.schemas import ROLES
 from rosterlens.sources.tables import Tables
 from rosterlens.streaming import timetable as S
+from tests.rows import T0, event, timetable
 
 CHUNKS = 4
 
@@ -74,3 +76,19 @@ def test_streams_read_tables_of_part_files(spark, data_dir, scratch):
     rows.repartition(3).write.parquet(f"{scratch}/in/timetable.parquet")
     current = jobs.streaming_timetable_upsert(spark, f"{scratch}/in", output=f"{scratch}/out")
     assert current.count() == rows.select("event_id").distinct().count()
+
+
+def test_counts_follow_each_version_without_python_tasks(spark, scratch):
+    later = T0 + dt.timedelta(days=1)
+    fetches = [
+        [event(event_id=1, department="KA"), event(event_id=2, department="KA"), event(event_id=3, department="KA", fetched_at=later)],
+        [event(event_id=1, department="KB", fetched_at=later), event(event_id=2, department="KA", fetched_at=later, cancelled="A"), event(event_id=3, department="KB")],
+        [event(event_id=2, department="KB", fetched_at=later + dt.timedelta(days=1))],
+    ]
+    for i, rows in enumerate(fetches):
+        timetable(spark, *rows).coalesce(1).write.mode("append").parquet(f"{scratch}/in")
+        changes = S.department_count_changes(S.read_timetable_stream(spark, f"{scratch}/in"))
+        assert "Python" not in changes._jdf.queryExecution().toString() and "Pandas" not in changes._jdf.queryExecution().toString()
+        S.start_department_counts(changes, f"{scratch}/n", f"{scratch}/c").awaitTermination()
+        got = {r["department"]: r["events"] for r in S.department_event_counts(spark, f"{scratch}/n").collect()}
+        assert got == [{"KA": 3}, {"KA": 1, "KB": 1}, {"KA": 1, "KB": 2}][i]
