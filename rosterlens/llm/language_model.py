@@ -7,10 +7,9 @@ factors: the word's class (words of like frequency), then the word among its
 class. Words beyond the vocabulary form a class of their own, in which their
 smoothed counts decide, so every text has a probability.
 
-Word counts cover all words of the training documents. Gradients are taken at
-every eighth word of each of them: in each round, every task takes the model,
-goes through its part of the documents in small steps, and returns its weights;
-they are averaged by how often their features occurred. Counts of all words never leave Spark: only the most frequent ones,
+Word counts and gradients cover all words of the training documents: in each
+round, every task takes the model, goes through its part of the documents in
+small steps, and returns its weights; they are averaged by how often their features occurred. Counts of all words never leave Spark: only the most frequent ones,
 up to a bound, are broadcast, and the rest is joined.
 """
 
@@ -37,8 +36,8 @@ CLASS_BITS, MEMBER_BITS = 14, 15
 COMMON = 1 << 17
 #: Rounds of training, each on its own share of the documents; words in a step; length of the steps.
 ROUNDS, STEP_WORDS, RATE = 4, 2048, 0.3
-#: Gradients are taken at one in so many words, everywhere in the texts; a small corpus gains from 1.
-GAP = 8
+#: Gradients are taken at one in so many words: at every word.
+GAP = 1
 #: No weight grows beyond this, so that exponentials stay finite.
 MOST = 12
 #: Added to every count.

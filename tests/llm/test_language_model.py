@@ -68,3 +68,10 @@ def test_empty_tables(spark):
     unlearnt = L.with_language_scores(spark.createDataFrame([(1, "a b")], none.schema), F.lit(None).cast("boolean")).first()
     assert (unlearnt["n_tokens"], unlearnt["n_known"], unlearnt["train_tokens"]) == (3, 0, 0)
     assert unlearnt["base_score"] == pytest.approx(0) and math.isfinite(unlearnt["score"])
+
+
+def test_training_learns_from_every_word():
+    words = np.append(np.random.default_rng(2).integers(1, 300, 5000), 0)
+    training = L.Training(L.LanguageModel.untrained(np.bincount(words, minlength=300)[:300], 1.0))
+    training.learn(words)
+    assert training.seen[0].sum() == 4 * len(words)  # each word has four features
