@@ -38,6 +38,8 @@ COMMON = 1 << 17
 ROUNDS, STEP_WORDS, RATE = 4, 2048, 0.3
 #: Gradients are taken at one in so many words: at every word.
 GAP = 1
+#: Words that a task learns from in a round, at least, if there are so many: it returns a whole model, whatever it read.
+TASK_WORDS = 1 << 20
 #: No weight grows beyond this, so that exponentials stay finite.
 MOST = 12
 #: Added to every count.
@@ -134,6 +136,22 @@ class LanguageModel:
         return np.concatenate(out)
 
 
+def _added(slope: np.ndarray, word: np.ndarray, first: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """Add up the slopes of each feature's words, which are ``times`` many from place ``first`` on.
+
+    Most features occur once or twice in a step, so all of them take their
+    first word together, then the rest their second; the few that are left one by one.
+    """
+    total, left, at = slope.take(word[first], 0), np.flatnonzero(times > 1), 1
+    while len(left) > 32:
+        total[left] += slope.take(word[first[left] + at], 0)
+        at += 1
+        left = left[times[left] > at]
+    for i in left:
+        total[i] += slope.take(word[first[i] + at:first[i] + times[i]], 0).sum(0)
+    return total
+
+
 class Training:
     """A task's copy of the model, with the sums that set the length of its steps and each feature's occurrences."""
 
@@ -154,16 +172,19 @@ class Training:
         """Follow the gradient towards the ``right`` choices in the rows of weights that the features lead to."""
         if not len(right):
             return
-        slope = odds / total[:, None]
+        slope = np.divide(odds, total[:, None], out=odds)
         slope[np.arange(len(right)), right] -= 1
-        order = np.argsort(rows, axis=None)
-        flat = rows.ravel()[order]
+        flat = rows.ravel().astype(np.uint16)
+        order = np.argsort(flat, kind="stable")
+        flat = flat[order].astype(np.int64)
         first = np.flatnonzero(np.diff(flat, prepend=-1))
-        row, pull = flat[first], np.add.reduceat(slope[order % len(slope)], first)
+        row, times, word = flat[first], np.diff(np.append(first, len(flat))), order % len(slope)
+        pull = _added(slope, word, first, times)
         self.speed[table][row] += np.einsum("ij,ij->i", pull, pull)
-        self.seen[table][row] += np.diff(np.append(first, len(flat)))
-        step = (RATE / np.sqrt(self.speed[table][row]))[:, None] * pull
-        self.tables[table][row] = np.clip(self.tables[table][row] - step, -MOST, MOST)
+        self.seen[table][row] += times
+        pull *= (RATE / np.sqrt(self.speed[table][row]))[:, None]
+        weights = np.subtract(self.tables[table].take(row, 0), pull, out=pull)
+        self.tables[table][row] = np.clip(weights, -MOST, MOST, out=weights)
 
     def blocks(self) -> Iterator[pa.RecordBatch]:
         """The weights that were touched, times their features' occurrences, in blocks of rows."""
@@ -191,8 +212,9 @@ def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"table": [table], "at": [at], "total": [total.tobytes()], "seen": [seen.tobytes()]})
 
 
-def train(texts: DataFrame, model: LanguageModel, gap: int = GAP) -> LanguageModel:
-    """Train on ``texts`` (turn: the round that a text belongs to; words: its word numbers, two bytes each)."""
+def train(texts: DataFrame, total: int, model: LanguageModel, gap: int = GAP) -> LanguageModel:
+    """Train on ``texts`` (turn: the round that a text belongs to; words: its word numbers, two bytes each), ``total`` words in all."""
+    tasks = max(total // (ROUNDS * TASK_WORDS), 1)
     for turn in range(ROUNDS):
         shared = texts.sparkSession.sparkContext.broadcast(model)
 
@@ -202,7 +224,7 @@ def train(texts: DataFrame, model: LanguageModel, gap: int = GAP) -> LanguageMod
                 own.learn(np.frombuffer(b"".join(batch["words"].to_pylist()), np.uint16).astype(np.int64), gap)
             yield from own.blocks()
 
-        parts = in_small_batches(texts.filter(F.col("turn") == turn).select("words")).mapInArrow(learn, BLOCKS)
+        parts = in_small_batches(texts.filter(F.col("turn") == turn).select("words").coalesce(tasks)).mapInArrow(learn, BLOCKS)
         tables = [model.class_weights.copy(), model.member_weights.copy()]
         for row in parts.repartition("table", "at").mapInArrow(_summed, BLOCKS).toLocalIterator():  # the model's size in all
             total, seen = np.frombuffer(row["total"]), np.frombuffer(row["seen"])
@@ -303,7 +325,7 @@ def with_language_scores(docs: DataFrame, learn: Column, gap: int = GAP) -> Data
     texts = written(_numbered(docs.select(kept.alias("kept"), turn.alias("turn"), "text"), common, n), "numbered-texts")
     vocabulary = n[:RARE]
     rare_total, rare_types = total - int(vocabulary.sum()), types - len(vocabulary)
-    model = train(texts, LanguageModel.untrained(vocabulary, rare_total + SMOOTHING * (max(rare_types, 0) + 1)), gap)
+    model = train(texts, total, LanguageModel.untrained(vocabulary, rare_total + SMOOTHING * (max(rare_types, 0) + 1)), gap)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")

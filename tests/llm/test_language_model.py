@@ -62,6 +62,33 @@ def test_unseen_texts_gain_from_their_context(spark):
     assert score > base + 0.2  # knowing the language is worth log10(3) at most
 
 
+def test_small_parts_of_a_table_learn_together(spark, monkeypatch):
+    trained = []  # each task returns a model, so a table in many small files must not have a task for each
+
+    def counted(parts, function, schema, plain=type(spark.range(1)).mapInArrow):
+        if function.__name__ == "learn":
+            trained.append(parts.rdd.getNumPartitions())
+        return plain(parts, function, schema)
+
+    monkeypatch.setattr(type(spark.range(1)), "mapInArrow", counted)
+    monkeypatch.setattr(L, "TASK_WORDS", 300)
+    rows = [(i, "la lo mi " * 30) for i in range(40)]  # 3,640 words, 910 in a round
+    spark.conf.set("spark.sql.files.openCostInBytes", str(1 << 30))  # every file becomes a part of its own
+    try:
+        L.with_language_scores(spark.createDataFrame(rows, "id int, text string").repartition(20), F.lit(True)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert trained == [3] * L.ROUNDS
+
+
+def test_slopes_of_features_add_up():
+    rng = np.random.default_rng(3)
+    times = np.append(rng.integers(1, 5, 200), [90, 1, 700])
+    slope, word = rng.normal(size=(50, 6)), rng.integers(0, 50, times.sum())
+    first = np.cumsum(times) - times
+    assert np.allclose(L._added(slope, word, first, times), np.add.reduceat(slope[word], first))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "id int, text string")
     assert L.with_language_scores(none, F.lit(True)).collect() == []
